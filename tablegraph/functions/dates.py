@@ -7,7 +7,7 @@ pattern, so a value either matches a form exactly or gives null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import ontology as O
@@ -40,13 +40,8 @@ def _year_month(y: Column, m: Column) -> Column:
                   F.concat_ws("-", F.lpad(y.cast("string"), 4, "0"), F.lpad(m.cast("string"), 2, "0")))
 
 
-def _group(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
-
-
-def parse_form(c: Column, form: str) -> Column:
-    """Label for one date form, or null when the text does not have that form."""
-    s = strip_text(c)
+def parse_form(s: Column, form: str) -> Column:
+    """Label for one date form, or null when ``s`` (already stripped) does not have that form."""
     if form == O.YYYY:
         # a decimal number, truncated to an integer year: '2002.0' -> '2002'
         ok = s.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -55,30 +50,40 @@ def parse_form(c: Column, form: str) -> Column:
         # the start year: first four characters, '201516' -> '2015'
         return F.substring(s, 1, 4).try_cast("int").cast("string")
     if form == O.DD_MMM_YY:
-        p = r"^(\d{1,2}) ([A-Za-z]{3}) (\d{2})$"
-        yy = _group(s, p, 3).try_cast("int")
+        parts = F.split(s, " ")
+        yy = F.get(parts, 2).try_cast("int")
         year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-        return F.when(s.rlike(p), _iso_date(year, _month_number(_group(s, p, 2)), _group(s, p, 1).try_cast("int")))
+        return F.when(s.rlike(r"^\d{1,2} [A-Za-z]{3} \d{2}$"),
+                      _iso_date(year, _month_number(F.get(parts, 1)), F.get(parts, 0).try_cast("int")))
     if form == O.YYYY_M_D:
-        p = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-        return F.when(s.rlike(p), _iso_date(_group(s, p, 1).try_cast("int"), _group(s, p, 2).try_cast("int"),
-                                             _group(s, p, 3).try_cast("int")))
+        parts = F.split(s, "-")
+        return F.when(s.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"),
+                      _iso_date(F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
+                                F.get(parts, 2).try_cast("int")))
     if form == O.YYYY_M:
-        p = r"^(\d{4})-(\d{1,2})$"
-        return F.when(s.rlike(p), _year_month(_group(s, p, 1).try_cast("int"), _group(s, p, 2).try_cast("int")))
+        parts = F.split(s, "-")
+        return F.when(s.rlike(r"^\d{4}-\d{1,2}$"),
+                      _year_month(F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")))
     if form == O.YYYY_MMM:
-        p = r"^(\d{4}) ([A-Za-z]{3})$"
-        return F.when(s.rlike(p), _year_month(_group(s, p, 1).try_cast("int"), _month_number(_group(s, p, 2))))
+        return F.when(s.rlike(r"^\d{4} [A-Za-z]{3}$"),
+                      _year_month(F.substring(s, 1, 4).try_cast("int"), _month_number(F.substring(s, 6, 3))))
     if form == O.YYYY_Q:
-        p = r"^(\d{4}) [Qq]([1-4])$"
-        q = _group(s, p, 2).try_cast("int")
-        return F.when(s.rlike(p), _year_month(_group(s, p, 1).try_cast("int"), (q - 1) * 3 + 1))
+        q = F.substring(s, 7, 1).try_cast("int")
+        return F.when(s.rlike(r"^\d{4} [Qq][1-4]$"),
+                      _year_month(F.substring(s, 1, 4).try_cast("int"), (q - 1) * 3 + 1))
     raise ValueError(f"unknown date form {form!r}")
 
 
-def parse_date(c: Column, forms: list[str]) -> Column:
+def parse_date(c: Column, forms: list[str], stripped: bool = False) -> Column:
     """Label from the first of ``forms`` that parses, else null."""
-    return F.coalesce(*[parse_form(c, f) for f in forms]) if len(forms) > 1 else parse_form(c, forms[0])
+    s = c if stripped else strip_text(c)
+    return F.coalesce(*[parse_form(s, f) for f in forms]) if len(forms) > 1 else parse_form(s, forms[0])
+
+
+def with_date_label(df: DataFrame, column: str, forms: list[str], out: str) -> DataFrame:
+    """df + ``out``: the label of ``column`` (text is stripped once, in its own projection)."""
+    return (df.withColumn("_stripped", strip_text(F.col(column)))
+            .withColumn(out, parse_date(F.col("_stripped"), forms, stripped=True)).drop("_stripped"))
 
 
 def label_year(label: Column) -> Column:
@@ -89,9 +94,9 @@ def label_year(label: Column) -> Column:
 def sale_date(c: Column) -> Column:
     """A sale's transfer date: strict YYYY-M-D, optionally followed by ' 00:00'."""
     s = strip_text(c)
-    p = r"^(\d{4})-(\d{1,2})-(\d{1,2})( 00:00)?$"
-    iso = _iso_date(_group(s, p, 1).try_cast("int"), _group(s, p, 2).try_cast("int"), _group(s, p, 3).try_cast("int"))
-    return F.when(s.rlike(p), iso).try_cast("date")
+    parts = F.split(F.substring_index(s, " ", 1), "-")
+    iso = _iso_date(F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"), F.get(parts, 2).try_cast("int"))
+    return F.when(s.rlike(r"^\d{4}-\d{1,2}-\d{1,2}( 00:00)?$"), iso).try_cast("date")
 
 
 def time_kind(label: Column) -> Column:

@@ -1,0 +1,46 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+
+Each statement reads the landed tables as views named after them.
+"""
+
+from __future__ import annotations
+
+NA_TOKENS_SQL_LIST = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+                      "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
+
+REPEATED_LOAD_AUDIT_SQL = """
+SELECT ingest_file, sum(k) AS rows, count(*) AS distinct_rows, sum(k) - count(*) AS repeated
+FROM (SELECT *, count(*) AS k FROM price_paid_raw GROUP BY ALL) GROUP BY ingest_file
+"""
+
+TOWN_NAME_VARIANTS_SQL = """
+SELECT trim(regexp_replace(upper(trim(town_city)), '^CITY OF ', '')) AS town, town_city AS variant,
+       count(*) AS rows
+FROM price_paid_raw WHERE town_city IS NOT NULL GROUP BY 1, 2
+"""
+
+HALF_EVEN_PRICE_CAST_SQL = f"""
+SELECT price AS raw,
+       CASE WHEN price IN ({NA_TOKENS_SQL_LIST}) THEN NULL
+            ELSE TRY_CAST(round_even(TRY_CAST(price AS DECIMAL(38,6)), 0) AS BIGINT) END AS price,
+       count(*) AS rows
+FROM price_paid_raw WHERE price IS NOT NULL GROUP BY price
+"""
+
+PRICE_PAID_CURRENT_STATE_SQL = """
+WITH r AS (
+  SELECT *, upper(trim(transaction_id)) AS id,
+         CASE upper(trim(record_status)) WHEN 'A' THEN 1 WHEN 'C' THEN 2 WHEN 'D' THEN 3 END AS rk
+  FROM price_paid_raw WHERE upper(trim(record_status)) IN ('A', 'C', 'D')),
+w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, rk DESC, ingest_file DESC) AS rn FROM r)
+SELECT id AS transaction_id,
+       TRY_CAST(round_even(TRY_CAST(price AS DECIMAL(38,6)), 0) AS BIGINT) AS price,
+       date_of_transfer, postcode, property_type, old_new, duration, town_city, record_status, ingested_at
+FROM w WHERE rn = 1 AND rk <> 3
+"""
+
+ORACLE_SQL = {
+    "repeated_load_audit": REPEATED_LOAD_AUDIT_SQL,
+    "town_name_variants": TOWN_NAME_VARIANTS_SQL,
+    "half_even_price_cast": HALF_EVEN_PRICE_CAST_SQL,
+}

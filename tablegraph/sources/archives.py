@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.nulls import clean_text
+from ..functions.nulls import clean_text, null_if_na
 from ..functions.numbers import half_even_bigint
 
 SCHOOL_MEMBER_GLOB = "spc_school_characteristics_*.csv"
@@ -98,7 +98,8 @@ def school_counts(archives: DataFrame) -> DataFrame:
     raw = archives.select("archive_id", "content").mapInPandas(_school_lines, SCHOOL_RAW_SCHEMA)
     return (raw.select(clean_text(F.col("time_period")).alias("date"),
                        clean_text(F.col("la_name")).alias("location_name"),
-                       half_even_bigint(F.col("number_of_schools")).alias("school_count"))
+                       half_even_bigint(F.col("number_of_schools")).alias("school_count"),
+                       null_if_na(F.col("number_of_schools")).alias("school_count__text"))
             .where(F.col("location_name").isNotNull() & F.col("date").isNotNull()))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import html as H
-from ..functions.nulls import clean_text
+from ..functions.nulls import clean_text, null_if_na
 from ..functions.numbers import to_double
 
 RATE_TABLE_ID = "stats-table"
@@ -32,7 +32,7 @@ def bank_rate_rows(pages: DataFrame) -> DataFrame:
         return F.when(pos > 0, F.get("cells", (pos - 1).cast("int")))
 
     out = rows.select("page_id", "row_no", clean_text(cell_at(date_pos)).alias("date"),
-                      to_double(cell_at(rate_pos)).alias("rate"))
+                      to_double(cell_at(rate_pos)).alias("rate"), null_if_na(cell_at(rate_pos)).alias("rate__text"))
     return out.where(F.col("date").isNotNull() & (F.col("date") != ""))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..functions.nulls import clean_text
+from ..functions.nulls import clean_text, null_if_na
 from ..functions.numbers import half_even_bigint
 
 # tidy column <- raw column, in tidy order ('price' is cast, the rest stay text)
@@ -35,7 +35,8 @@ def tidy_price_paid(raw: DataFrame, observation: Observation | None = None) -> D
         raise ValueError(f"price_paid_raw lacks mapped columns: {missing}")
     cols = [half_even_bigint(F.col(src)).alias(dst) if dst == "price" else clean_text(F.col(src)).alias(dst)
             for dst, src in TIDY_FROM_RAW]
-    df = raw.select(*cols)
+    # pre-cast text of the typed column, for cast-failure checks (pruned when unused)
+    df = raw.select(*cols, null_if_na(F.col("price")).alias("price__text"))
     if observation is not None:
         df = df.observe(
             observation,

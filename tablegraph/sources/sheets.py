@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.csvline import csv_cells
-from ..functions.nulls import clean_text
+from ..functions.nulls import clean_text, null_if_na
 from ..functions.numbers import half_even_bigint, to_double
 
 DWELLINGS, MORTGAGE, UNEMPLOYMENT = "additional_dwellings", "mortgage_rate", "unemployment"
@@ -55,7 +55,8 @@ def dwellings_long(lines: DataFrame) -> DataFrame:
     value = F.when(F.col("hc.cell") != "[x]", F.col("hc.cell"))
     return (long.select(clean_text(F.col("place")).alias("location_name"),
                         (start.cast("int") + 1).cast("string").alias("date"),
-                        half_even_bigint(value).alias("additional_dwellings"))
+                        half_even_bigint(value).alias("additional_dwellings"),
+                        null_if_na(value).alias("additional_dwellings__text"))
             .where(F.col("location_name").isNotNull()))
 
 
@@ -65,7 +66,7 @@ def mortgage_long(lines: DataFrame) -> DataFrame:
     cells = rows.select(clean_text(F.get("cells", 2)).alias("rate_type"), F.posexplode("cells").alias("pos", "cell"))
     return (cells.where(F.col("pos") >= MORTGAGE_FIRST_VALUE_COLUMN)
             .select("rate_type", quarter_label(F.col("pos") - MORTGAGE_FIRST_VALUE_COLUMN).alias("date"),
-                    to_double(F.col("cell")).alias("rate"))
+                    to_double(F.col("cell")).alias("rate"), null_if_na(F.col("cell")).alias("rate__text"))
             .where(F.col("rate_type").isNotNull()))
 
 
@@ -88,7 +89,8 @@ def unemployment_rows(lines: DataFrame) -> DataFrame:
     rows = sheet(lines, UNEMPLOYMENT).where(F.col("line_no") >= UNEMPLOYMENT_FIRST_DATA_LINE)
     cells = rows.select("cells")
     date = clean_text(F.get("cells", 0))
-    return (cells.select(date.alias("date"), to_double(F.get("cells", 1)).alias("unemployment_rate"))
+    return (cells.select(date.alias("date"), to_double(F.get("cells", 1)).alias("unemployment_rate"),
+                         null_if_na(F.get("cells", 1)).alias("unemployment_rate__text"))
             .where(F.col("date").isNotNull() & (F.col("date") != "")))
 
 
