@@ -88,20 +88,53 @@ def _stage_fields(df: DataFrame, mapping: O.EntityMapping, y0: int | None) -> Da
     return df
 
 
-def _field_triples(i: int, fm: O.FieldMapping, s: Column) -> Column:
-    o = F.col(f"_o{i}")
-    if fm.kind == "date":
-        node = F.col(f"_n{i}")
-        node_triples = time_node_triples(o, F.col(f"_k{i}"), node)
-        return F.concat(node_triples, F.array(triple(s, fm.predicate, node, "iri", None)))
-    if fm.kind == "object":
-        return F.array(triple(s, fm.predicate, o, "iri", None), triple(o, O.RDF_TYPE, F.lit(fm.object_class), "iri", None))
-    return F.array(triple(s, fm.predicate, o, "literal", fm.datatype))
+def _slots(mapping: O.EntityMapping) -> list[tuple[int | None, str, Column, Column, Column, str, Column]]:
+    """Every triple a row can emit, in emission order, as
+    (field index or None, role, subject, predicate, object, kind, datatype) over staged columns."""
+    s = F.col("s")
+    none = F.lit(None).cast("string")
+    out = [(None, "type", s, F.lit(O.RDF_TYPE), F.lit(mapping.entity_class), "iri", none)]
+    for i, fm in enumerate(mapping.fields):
+        o = F.col(f"_o{i}")
+        if fm.kind == "date":
+            kind, node = F.col(f"_k{i}"), F.col(f"_n{i}")
+            value_p, value_dt = none, none
+            for _, k, pred, dtype in O.TIME_KINDS:
+                if pred is not None:
+                    value_p = F.when(kind == k, F.lit(pred)).otherwise(value_p)
+                    value_dt = F.when(kind == k, F.lit(dtype)).otherwise(value_dt)
+            out += [
+                (i, "node_type", node, F.lit(O.RDF_TYPE), F.concat(F.lit(O.TIME), kind), "iri", none),
+                (i, "node_value", node, value_p, o, "literal", value_dt),
+                (i, "node_start", node, F.lit(O.TIME + "startYear"), F.substring(o, 1, 4), "literal", F.lit(O.XSD + "gYear")),
+                (i, "node_end", node, F.lit(O.TIME + "endYear"), F.substring(o, 6, 4), "literal", F.lit(O.XSD + "gYear")),
+                (i, "main", s, F.lit(fm.predicate), node, "iri", none),
+            ]
+        elif fm.kind == "object":
+            out += [(i, "main", s, F.lit(fm.predicate), o, "iri", none),
+                    (i, "object_type", o, F.lit(O.RDF_TYPE), F.lit(fm.object_class), "iri", none)]
+        else:
+            out.append((i, "main", s, F.lit(fm.predicate), o, "literal", F.lit(fm.datatype)))
+    return out
+
+
+def _slot_condition(i: int | None, role: str, fail: Column) -> Column:
+    """Whether the slot is emitted in prefix mode."""
+    if i is None:
+        return fail.isNull() | (fail >= 0)
+    cond = F.col(f"_v{i}").isNotNull() & (fail.isNull() | (fail > i))
+    kind = F.col(f"_k{i}") if role.startswith("node") else None
+    if role == "node_value":
+        cond = cond & kind.isin("Year", "YearMonth", "FullDate")
+    elif role in ("node_start", "node_end"):
+        cond = cond & (kind == "AcademicYear")
+    return cond
 
 
 def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str = "prefix") -> DataFrame:
     """Per tidy row: row_key, s, mapped (bool), the first failure (field, value, reason)
-    and ``triples`` (array of triple structs) under the emission mode."""
+    and ``slots``: ids of the triples the row emits under the emission mode (see
+    :func:`explode_triples`, which turns them into triples)."""
     if mode not in ("prefix", "atomic"):
         raise ValueError(f"unknown emission mode {mode!r}")
     missing = [f.column for f in mapping.fields if f.column not in df.columns]
@@ -127,29 +160,37 @@ def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str
         return out
 
     field_names = F.array(*[F.lit(fm.column) for fm in mapping.fields])
-    staged = staged.select(
-        "row_key", "s", "_fail", *[c for c in staged.columns if c.startswith(("_v", "_o", "_lbl", "_k", "_n"))],
+    slots = _slots(mapping)
+    ids = F.array(*[F.when(_slot_condition(i, role, fail), F.lit(k)) for k, (i, role, *_) in enumerate(slots)])
+    ok = fail.isNull()
+    if mode == "atomic":
+        ids = F.when(ok, ids).otherwise(F.array().cast("array<int>"))
+    keep = [c for c in staged.columns if c == "s" or c.startswith(("_o", "_k", "_n"))]
+    return staged.select(
+        "row_key", *keep, ok.alias("mapped"),
         F.when(fail == -1, F.lit(mapping.key_column)).otherwise(F.get(field_names, fail)).alias("fail_field"),
         F.when(fail == -1, F.lit(None).cast("string")).otherwise(pick("_v")).alias("fail_value"),
         F.when(fail == -1, F.lit("missing_key")).otherwise(pick("_r")).alias("fail_reason"),
-        *[F.col(f"_r{i}") for i in range(n)],
-    )
-    type_t = F.array(triple(F.col("s"), O.RDF_TYPE, F.lit(mapping.entity_class), "iri", None))
-    parts = [F.when(F.col(f"_v{i}").isNotNull() & (fail.isNull() | (fail > i)), _field_triples(i, fm, F.col("s")))
-             .otherwise(_empty()) for i, fm in enumerate(mapping.fields)]
-    prefix = F.concat(type_t, *parts)
-    ok = fail.isNull()
-    if mode == "prefix":
-        triples = F.when(fail == -1, _empty()).otherwise(prefix)
-    else:
-        triples = F.when(ok, prefix).otherwise(_empty())
-    return staged.select("row_key", "s", ok.alias("mapped"), "fail_field", "fail_value", "fail_reason",
-                         triples.alias("triples"))
+        F.filter(ids, lambda x: x.isNotNull()).alias("slots"),
+    ).withMetadata("slots", {"tablegraph_source": mapping.source})
+
 
+def explode_triples(mapped: DataFrame, mapping: O.EntityMapping | None = None) -> DataFrame:
+    """One row per emitted triple (duplicates kept): explode the slot ids, then resolve
+    each slot's subject, predicate, object, kind and datatype."""
+    if mapping is None:
+        mapping = O.MAPPINGS[mapped.schema["slots"].metadata["tablegraph_source"]]
+    slots = _slots(mapping)
+    e = mapped.select("*", F.explode("slots").alias("_slot"))
+
+    def case(j: int) -> Column:
+        out = F.lit(None).cast("string")
+        for k in reversed(range(len(slots))):
+            v = slots[k][2 + j] if j < 3 else (F.lit(slots[k][5]) if j == 3 else slots[k][6])
+            out = F.when(F.col("_slot") == k, v).otherwise(out)
+        return out
 
-def explode_triples(mapped: DataFrame) -> DataFrame:
-    """One row per emitted triple (duplicates kept)."""
-    return mapped.select(F.explode("triples").alias("t")).select(*[F.col("t." + c).alias(c) for c in TRIPLE_COLUMNS])
+    return e.select(*[case(j).alias(c) for j, c in enumerate(TRIPLE_COLUMNS)])
 
 
 def rejects(mapped: DataFrame, source: str) -> DataFrame:

@@ -122,7 +122,7 @@ def source_triples(spark: SparkSession, data_dir: str, source: str, y0: int | No
     if source == "schema":
         return schema_triples(spark, data_dir)
     mapped, _ = mapped_source(spark, data_dir, source, y0)
-    return explode_triples(mapped).distinct()
+    return explode_triples(mapped, O.MAPPINGS[source]).distinct()
 
 
 def build_graph(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

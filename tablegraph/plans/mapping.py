@@ -143,7 +143,7 @@ def _map_and_write(spark: SparkSession, data_dir: str, sources: list[str], job:
     for s in sources:
         mapped, gate_rejected = mapped_source(spark, data_dir, s, y0)
         write_parquet(source_rejects(s, mapped, gate_rejected), f"{run}/rejects/{s}")
-        frames.append(TR.explode_triples(mapped).distinct().withColumn("source", F.lit(s)))
+        frames.append(TR.explode_triples(mapped, O.MAPPINGS[s]).distinct().withColumn("source", F.lit(s)))
     triples = write_parquet(_union(frames), f"{run}/triples")
     return triples.select(*TR.TRIPLE_COLUMNS).distinct()
 
@@ -162,7 +162,7 @@ def map_indicator_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_to_triples_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct triples of the sale rows that pass every present field (all-or-nothing)."""
     mapped, _ = mapped_source(spark, data_dir, "price_paid", common_year(spark, data_dir), mode="atomic")
-    return TR.explode_triples(mapped).distinct()
+    return TR.explode_triples(mapped, O.MAPPINGS["price_paid"]).distinct()
 
 
 def value_map_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
