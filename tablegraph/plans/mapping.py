@@ -120,9 +120,16 @@ def gated_source(spark: SparkSession, data_dir: str, source: str) -> tuple[DataF
 
 def mapped_source(spark: SparkSession, data_dir: str, source: str, y0: int | None,
                   mode: str = "prefix") -> tuple[DataFrame, DataFrame | None]:
-    """(per-row mapping result, gate rejects) of one source."""
+    """(per-row mapping result, gate rejects) of one source.
+
+    The per-row result is written once under a fresh run folder and read back:
+    triples and rejects are both derived from it, so the mapping is computed a
+    single time, and the wide staged expressions end at a stage boundary instead
+    of being re-expanded inside the triple explosion."""
     kept, rejected = gated_source(spark, data_dir, source)
-    return TR.map_rows(kept, O.MAPPINGS[source], y0, mode), rejected
+    mapped = TR.map_rows(kept, O.MAPPINGS[source], y0, mode)
+    run = new_run_dir(spark, f"mapped_{source}_{mode}")
+    return write_parquet(mapped, f"{run}/mapped"), rejected
 
 
 def source_rejects(source: str, mapped: DataFrame, gate_rejected: DataFrame | None) -> DataFrame:

@@ -29,6 +29,64 @@ TREND_ORIGIN = "1995-01-01"
 OUTLIER_FACTOR = 10.0
 
 
+# Reference SQL (DuckDB dialect) over the landed tables, stating what some of the
+# jobs below return; the tests compare the jobs with it.
+NA_TOKENS_SQL_LIST = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+                      "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
+
+REPEATED_LOAD_AUDIT_SQL = """
+SELECT ingest_file, sum(k) AS rows, count(*) AS distinct_rows, sum(k) - count(*) AS repeated
+FROM (SELECT *, count(*) AS k FROM price_paid_raw GROUP BY ALL) GROUP BY ingest_file
+"""
+
+TOWN_NAME_VARIANTS_SQL = """
+SELECT trim(regexp_replace(upper(trim(town_city)), '^CITY OF ', '')) AS town, town_city AS variant,
+       count(*) AS rows
+FROM price_paid_raw WHERE town_city IS NOT NULL GROUP BY 1, 2
+"""
+
+HALF_EVEN_PRICE_CAST_SQL = f"""
+SELECT price AS raw,
+       CASE WHEN price IN ({NA_TOKENS_SQL_LIST}) THEN NULL
+            ELSE TRY_CAST(round_even(TRY_CAST(price AS DECIMAL(38,6)), 0) AS BIGINT) END AS price,
+       count(*) AS rows
+FROM price_paid_raw WHERE price IS NOT NULL GROUP BY price
+"""
+
+PRICE_PAID_CURRENT_STATE_SQL = """
+WITH r AS (
+  SELECT *, upper(trim(transaction_id)) AS id,
+         CASE upper(trim(record_status)) WHEN 'A' THEN 1 WHEN 'C' THEN 2 WHEN 'D' THEN 3 END AS rk
+  FROM price_paid_raw WHERE upper(trim(record_status)) IN ('A', 'C', 'D')),
+w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, rk DESC, ingest_file DESC,
+    transaction_id DESC NULLS LAST, price DESC NULLS LAST, date_of_transfer DESC NULLS LAST, postcode DESC NULLS LAST,
+    property_type DESC NULLS LAST, old_new DESC NULLS LAST, duration DESC NULLS LAST, paon DESC NULLS LAST,
+    saon DESC NULLS LAST, street DESC NULLS LAST, locality DESC NULLS LAST, town_city DESC NULLS LAST,
+    district DESC NULLS LAST, county DESC NULLS LAST, ppd_category DESC NULLS LAST,
+    record_status DESC NULLS LAST) AS rn FROM r)
+SELECT id AS transaction_id,
+       TRY_CAST(round_even(TRY_CAST(price AS DECIMAL(38,6)), 0) AS BIGINT) AS price,
+       date_of_transfer, postcode, property_type, old_new, duration, town_city, record_status, ingested_at
+FROM w WHERE rn = 1 AND rk <> 3
+"""
+
+LATE_ARRIVALS_BY_MONTH_SQL = """
+WITH r AS (
+  SELECT ingested_at, trim(date_of_transfer) AS t FROM price_paid_raw),
+d AS (
+  SELECT ingested_at,
+         CASE WHEN regexp_matches(t, '^\\d{4}-\\d{1,2}-\\d{1,2}( 00:00)?$')
+              AND TRY_CAST(split_part(t, '-', 1) AS INT) >= 1
+              THEN TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(split_part(t, '-', 1) AS INT),
+                                   TRY_CAST(split_part(t, '-', 2) AS INT),
+                                   TRY_CAST(split_part(split_part(t, ' ', 1), '-', 3) AS INT)) AS DATE) END AS d
+  FROM r)
+SELECT strftime(ingested_at, '%Y-%m') AS load_month, count(*) AS rows, count(*) - count(d) AS unparsed,
+       count(*) FILTER (WHERE (year(ingested_at) * 12 + month(ingested_at)) - (year(d) * 12 + month(d)) >= 6) AS late,
+       CAST(max((year(ingested_at) * 12 + month(ingested_at)) - (year(d) * 12 + month(d))) AS INT) AS max_lag_months
+FROM d GROUP BY 1
+"""
+
 def sale_id(c=None):
     return F.upper(F.trim(F.col("transaction_id") if c is None else c))
 
@@ -52,9 +110,12 @@ def _status_rank():
 
 def winners(raw: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``: the winning row among rows with status A, C or D: latest ingested_at,
-    then D over C over A, then the greater ingest_file. One partial aggregation."""
+    then D over C over A, then the greater ingest_file, then (so that a rerun always
+    picks the same row) the greater remaining values in column order. One partial
+    aggregation."""
     rows = raw.where(status_code().isin(*STATUS_RANK)).withColumn("_rank", _status_rank())
-    order = F.struct("ingested_at", "_rank", "ingest_file")
+    first = ["ingested_at", "_rank", "ingest_file"]
+    order = F.struct(*first, *[c for c in raw.columns if c not in keys and c not in first])
     value = F.struct(*[F.col(c) for c in raw.columns if c not in keys], F.col("_rank"))
     return rows.groupBy(*keys).agg(F.max_by(value, order).alias("_w")).select(*keys, "_w.*")
 

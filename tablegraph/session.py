@@ -16,9 +16,9 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tablegraph",
-                  driver_memory: str = "8g") -> SparkSession:
+                  driver_memory: str = "8g", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured like the jobs expect (UTC, AQE on, no UI)."""
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .config("spark.driver.memory", driver_memory)
         .appName(app)
@@ -29,8 +29,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "table
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
     )
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,17 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     created and registered, since a local run has no shared storage to name.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
-    root = tempfile.mkdtemp(prefix="tablegraph-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablegraph-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
