@@ -25,11 +25,12 @@ def line_kind(line: Column) -> Column:
 
 
 def unescape(c: Column) -> Column:
-    """Resolve \\" \\n \\t and \\\\ (split on escaped backslashes first, so each is read once)."""
-    parts = F.split(c, r"\\\\", -1)
-    fixed = F.transform(parts, lambda x: F.replace(F.replace(F.replace(x, F.lit('\\"'), F.lit('"')),
-                                                            F.lit("\\n"), F.lit("\n")), F.lit("\\t"), F.lit("\t")))
-    return F.array_join(fixed, "\\")
+    """Resolve \\" \\n \\t and \\\\: escaped backslashes are set aside as U+0000 first, so each
+    escape is read once, then put back as single backslashes."""
+    out = F.replace(c, F.lit("\\\\"), F.lit("\u0000"))
+    for esc, raw in (('\\"', '"'), ("\\n", "\n"), ("\\t", "\t")):
+        out = F.replace(out, F.lit(esc), F.lit(raw))
+    return F.replace(out, F.lit("\u0000"), F.lit("\\"))
 
 
 def escape(c: Column) -> Column:

@@ -17,7 +17,14 @@ def clean_location(c: Column) -> Column:
 
 
 def first_contained(name: Column, entries: list[str]) -> Column:
-    """First of ``entries`` (already in priority order) contained in ``name``, case-insensitively."""
+    """First of ``entries`` (already in priority order) contained in ``name``, case-insensitively.
+
+    Compiled to one ordered CASE chain, which whole-stage code generation keeps in
+    compiled code with the lower-cased name computed once per row."""
     lowered = F.lower(name)
-    arr = F.array(*[F.lit(e.lower()) for e in entries]) if entries else F.array().cast("array<string>")
-    return F.get(F.filter(arr, lambda v: F.instr(lowered, v) > 0), 0)
+    out = None
+    for e in entries:
+        e = e.lower()
+        hit = F.instr(lowered, F.lit(e)) > 0
+        out = F.when(hit, F.lit(e)) if out is None else out.when(hit, F.lit(e))
+    return F.lit(None).cast("string") if out is None else out

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.places import clean_location, first_contained
 
-MAX_INLINE_ENTRIES = 5_000
+MAX_INLINE_ENTRIES = 1_000
 
 
 def _inline_entries(place_names: DataFrame, longest: bool) -> list[str] | None:

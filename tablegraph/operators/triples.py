@@ -171,7 +171,7 @@ def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str
         F.when(fail == -1, F.lit(mapping.key_column)).otherwise(F.get(field_names, fail)).alias("fail_field"),
         F.when(fail == -1, F.lit(None).cast("string")).otherwise(pick("_v")).alias("fail_value"),
         F.when(fail == -1, F.lit("missing_key")).otherwise(pick("_r")).alias("fail_reason"),
-        F.filter(ids, lambda x: x.isNotNull()).alias("slots"),
+        F.array_except(ids, F.array(F.lit(None).cast("int"))).alias("slots"),
     ).withMetadata("slots", {"tablegraph_source": mapping.source})
 
 

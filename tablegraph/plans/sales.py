@@ -360,7 +360,9 @@ def validation_results(raw: DataFrame) -> DataFrame:
     ]
     items = [F.when(~F.coalesce(ok, F.lit(False)), F.struct(F.lit(name).alias("check"), F.col(col).alias("value")))
              for name, col, ok in checks]
-    return raw.withColumn("failed", F.filter(F.array(*items), lambda x: x.isNotNull()))
+    # each check name appears once, so removing the null entries keeps every failure
+    none = F.array(F.lit(None).cast("struct<check:string,value:string>"))
+    return raw.withColumn("failed", F.array_except(F.array(*items), none))
 
 
 def sales_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
