@@ -154,10 +154,8 @@ def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str
     fail = F.col("_fail")
 
     def pick(prefix: str) -> Column:
-        out = F.lit(None).cast("string")
-        for i in reversed(range(n)):
-            out = F.when(fail == i, F.col(f"{prefix}{i}")).otherwise(out)
-        return out
+        # the staged column of the failing field (null when no field failed)
+        return F.get(F.array(*[F.col(f"{prefix}{i}") for i in range(n)]), fail)
 
     field_names = F.array(*[F.lit(fm.column) for fm in mapping.fields])
     slots = _slots(mapping)
