@@ -12,18 +12,57 @@ from pyspark.sql import functions as F
 from ..ontology import XSD_STRING
 from .dates import strip_text
 
-_IRI = r'<([^<>"{}|^`\\\s]*)>'
+# IRI text: no brackets, quotes, braces, pipe, caret, backtick, backslash, space or control character
+_IRI_BODY = r'[^<>"{}|^`\\\x00-\x20]*'
+_IRI = "<(" + _IRI_BODY + ")>"
 _LIT = r'"((?:[^"\\]|\\["\\nt])*)"(?:\^\^' + _IRI + r")?"
-LINE_PATTERN = r"^" + _IRI + r"[ \t]+" + _IRI + r"[ \t]+(?:" + _IRI + "|" + _LIT + r")[ \t]*\.$"
+# groups: 1 subject, 2 predicate, 3 IRI object with its brackets, 4 literal text, 5 datatype
+_STATEMENT = _IRI + r"[ \t]+" + _IRI + r"[ \t]+(?:(<" + _IRI_BODY + ">)|" + _LIT + r")[ \t]*\."
+LINE_PATTERN = "^" + _STATEMENT + "$"
+# the same statement inside leading and trailing Unicode whitespace, matched on the raw line
+RAW_LINE_PATTERN = r"(?U)^\s*" + _STATEMENT + r"\s*$"
+_GROUP_SEPARATOR = "\u0001"
 
 
-def line_kind(line: Column) -> Column:
-    """'blank', 'comment', 'triple' or 'malformed' for a trimmed line."""
-    t = strip_text(line)
+def stripped_kind(t: Column) -> Column:
+    """'blank', 'comment', 'triple' or 'malformed' for an already stripped line."""
     return (F.when(t.isNull() | (t == ""), "blank").when(t.startswith("#"), "comment")
             .when(t.rlike(LINE_PATTERN), "triple").otherwise("malformed"))
 
 
+def line_kind(line: Column) -> Column:
+    """'blank', 'comment', 'triple' or 'malformed' for a line (stripped first)."""
+    return stripped_kind(strip_text(line))
+
+
+def is_statement(line: Column) -> Column:
+    """Whether a raw line holds one valid statement (blank and comment lines do not)."""
+    return line.rlike(RAW_LINE_PATTERN)
+
+
+def line_groups(line: Column) -> Column:
+    """The groups of a valid raw line as an array [s, p, <o>, datatype, literal], from
+    one regex pass. A group that took no part in the match is the empty string.
+    IRIs hold no control characters, so the separator can only occur inside the
+    literal, which is last and kept whole by the split limit."""
+    sep = _GROUP_SEPARATOR
+    return F.split(F.regexp_replace(line, RAW_LINE_PATTERN, f"$1{sep}$2{sep}$3{sep}$5{sep}$4"), sep, 5)
+
+
+def triple_columns(groups: Column) -> dict[str, Column]:
+    """Triple columns from :func:`line_groups` of a valid line."""
+    s, p, iri, datatype, literal = [F.get(groups, i) for i in range(5)]
+    is_iri = F.length(iri) > 0
+    return {
+        "s": s,
+        "p": p,
+        "o": F.when(is_iri, F.substring(iri, F.lit(2), F.length(iri) - 2)).otherwise(unescape(literal)),
+        "o_kind": F.when(is_iri, F.lit("iri")).otherwise(F.lit("literal")),
+        "o_datatype": F.when(is_iri, F.lit(None).cast("string"))
+        .otherwise(F.when(datatype != "", datatype).otherwise(F.lit(XSD_STRING))),
+    }
+
+
 def unescape(c: Column) -> Column:
     """Resolve \\" \\n \\t and \\\\: escaped backslashes are set aside as U+0000 first, so each
     escape is read once, then put back as single backslashes."""
@@ -43,20 +82,7 @@ def escape(c: Column) -> Column:
 
 def parse_columns(line: Column) -> dict[str, Column]:
     """Triple columns of a valid line (meaningless for other lines)."""
-    t = strip_text(line)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(t, LINE_PATTERN, i)
-
-    is_iri = t.rlike(r"^" + _IRI + r"[ \t]+" + _IRI + r"[ \t]+<")
-    return {
-        "s": g(1),
-        "p": g(2),
-        "o": F.when(is_iri, g(3)).otherwise(unescape(g(4))),
-        "o_kind": F.when(is_iri, F.lit("iri")).otherwise(F.lit("literal")),
-        "o_datatype": F.when(is_iri, F.lit(None).cast("string"))
-        .otherwise(F.when(g(5) != "", g(5)).otherwise(F.lit(XSD_STRING))),
-    }
+    return triple_columns(line_groups(line))
 
 
 def to_line(s: Column, p: Column, o: Column, o_kind: Column, o_datatype: Column) -> Column:

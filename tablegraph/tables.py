@@ -52,8 +52,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
+    """Read one landed table with its declared schema.
+
+    A table stored as fewer file splits than the session has cores (a small file
+    with one row group) is spread round-robin over all cores, so the per-row
+    parsing after it is not left to one task. Large tables already have many
+    splits and are read as they are, with no extra shuffle."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
