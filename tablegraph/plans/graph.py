@@ -14,6 +14,7 @@ from ..operators.triples import TRIPLE_COLUMNS, explode_triples
 from ..session import checkpoint_root, list_dir, new_run_dir, path_exists
 from ..sources import graph_lines as GL
 from .common import Inputs, write_parquet
+from .ingest import written_tidy_tables
 from .mapping import common_year, mapped_source, schema_triples
 
 
@@ -117,11 +118,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 GRAPH_SOURCES = ["schema", *O.SOURCES]
 
 
-def source_triples(spark: SparkSession, data_dir: str, source: str, y0: int | None) -> DataFrame:
+def source_triples(spark: SparkSession, data_dir: str, source: str, y0: int | None,
+                   tidy: dict[str, DataFrame] | None = None) -> DataFrame:
     """Distinct triples one source contributes to the graph."""
     if source == "schema":
         return schema_triples(spark, data_dir)
-    mapped, _ = mapped_source(spark, data_dir, source, y0)
+    mapped, _ = mapped_source(spark, data_dir, source, y0, tidy=tidy)
     return explode_triples(mapped, O.MAPPINGS[source]).distinct()
 
 
@@ -130,7 +132,8 @@ def build_graph(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     complete, so a stopped build restarts from the written sources), a failing source
     reported and left out, then the duplicate-free union saved as N-Triples per source
     (lineage = first source, in schema-then-sources order) and as one Parquet table."""
-    y0 = common_year(spark, data_dir)
+    tidy = written_tidy_tables(spark, data_dir, f"{out_dir}/tidy")
+    y0 = common_year(spark, data_dir, tidy)
     done = []
     for rank, source in enumerate(GRAPH_SOURCES):
         folder = f"{out_dir}/sources/{source}"
@@ -140,7 +143,7 @@ def build_graph(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
             continue
         path = f"{folder}/attempt-{uuid.uuid4().hex[:8]}"
         try:
-            source_triples(spark, data_dir, source, y0).write.mode("errorifexists").parquet(path)
+            source_triples(spark, data_dir, source, y0, tidy).write.mode("errorifexists").parquet(path)
             done.append((rank, source, path))
         except Exception as e:  # one bad source must not stop the others
             print(f"build_knowledge_graph: source {source} failed: {type(e).__name__}: {str(e).splitlines()[0][:300]}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import archives, pages, price_paid, sheets
-from ..session import new_run_dir
+from ..session import new_run_dir, path_exists
 from .common import Inputs, write_parquet
 
 # declared tidy schemas: (column, type) in order
@@ -27,6 +27,25 @@ def tidy_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return _tidy_with_text(spark, data_dir, source).select(*[c for c, _ in TIDY_SCHEMAS[source]])
 
 
+def written_tidy_tables(spark: SparkSession, data_dir: str, folder: str,
+                        sources: list[str] | None = None) -> dict[str, DataFrame]:
+    """Each source's tidy table written once under ``folder`` and read back.
+
+    Jobs that need a source's tidy rows more than once (the common earliest year
+    reads every source's dates, the mapping reads its rows) read the written table
+    instead of re-running the cleaning. A table already complete in ``folder`` is
+    reused, so a stopped job restarts without cleaning it again."""
+    out = {}
+    for source in sources or list(TIDY_SCHEMAS):
+        path = f"{folder.rstrip('/')}/{source}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            df = tidy_table(spark, data_dir, source)
+            check_schema(df, source)
+            df.write.mode("overwrite").parquet(path)
+        out[source] = spark.read.parquet(path)
+    return out
+
+
 def _write_tidy(spark: SparkSession, df: DataFrame, source: str) -> DataFrame:
     check_schema(df, source)
     run = new_run_dir(spark, f"ingest_{source}")

@@ -16,19 +16,21 @@ from ..operators.places import location_gate as gate_rows
 from ..operators.places import match_places
 from ..session import new_run_dir
 from .common import Inputs, write_parquet
-from .ingest import tidy_table
+from .ingest import tidy_table, written_tidy_tables
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _parsed_dates(spark: SparkSession, data_dir: str, distinct: bool) -> DataFrame:
+def _parsed_dates(spark: SparkSession, data_dir: str, distinct: bool,
+                  tidy: dict[str, DataFrame] | None = None) -> DataFrame:
     """(source, raw, parsed, year) of the tidy date texts of all sources; each source's
     texts are parsed with its own formats before the union."""
     frames = []
     for s, forms in O.SOURCE_DATE_FORMATS.items():
-        d = tidy_table(spark, data_dir, s).select(F.col("date").alias("raw")).where(F.col("raw").isNotNull())
+        rows = tidy[s] if tidy else tidy_table(spark, data_dir, s)
+        d = rows.select(F.col("date").alias("raw")).where(F.col("raw").isNotNull())
         if distinct:
             d = d.distinct()
         d = with_date_label(d, "raw", forms, "parsed")
@@ -41,10 +43,11 @@ def parse_dates_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed_dates(spark, data_dir, distinct=True)
 
 
-def common_earliest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_earliest_year(spark: SparkSession, data_dir: str,
+                         tidy: dict[str, DataFrame] | None = None) -> DataFrame:
     """Earliest parsed year per source and, as source 'all', the latest of those minima."""
     # the minimum over distinct texts equals the minimum over all rows
-    per = _parsed_dates(spark, data_dir, distinct=True).groupBy("source").agg(F.min("year").alias("earliest_year"))
+    per = _parsed_dates(spark, data_dir, distinct=True, tidy=tidy).groupBy("source").agg(F.min("year").alias("earliest_year"))
     known = spark.createDataFrame([(s,) for s in O.SOURCES], "source string")
     per = known.join(per, "source", "left")
     overall = per.agg(F.max("earliest_year").alias("earliest_year")).select(F.lit("all").alias("source"),
@@ -52,9 +55,9 @@ def common_earliest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.unionByName(overall).select("source", F.col("earliest_year").cast("int").alias("earliest_year"))
 
 
-def common_year(spark: SparkSession, data_dir: str) -> int | None:
+def common_year(spark: SparkSession, data_dir: str, tidy: dict[str, DataFrame] | None = None) -> int | None:
     """The year every source covers (one scalar, inlined into later plans as a literal)."""
-    row = common_earliest_year(spark, data_dir).where(F.col("source") == "all").first()
+    row = common_earliest_year(spark, data_dir, tidy).where(F.col("source") == "all").first()
     return None if row is None else row["earliest_year"]
 
 
@@ -110,23 +113,25 @@ def surrogate_subject_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def gated_source(spark: SparkSession, data_dir: str, source: str) -> tuple[DataFrame, DataFrame | None]:
+def gated_source(spark: SparkSession, data_dir: str, source: str,
+                 tidy: dict[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame | None]:
     """(rows entering the triple mapping, rows stopped at the location gate or None)."""
-    df = tidy_table(spark, data_dir, source)
+    df = tidy[source] if tidy else tidy_table(spark, data_dir, source)
     if any(f.column == "location_name" for f in O.MAPPINGS[source].fields):
         return gate_rows(df, Inputs(spark, data_dir).place_names)
     return df, None
 
 
 def mapped_source(spark: SparkSession, data_dir: str, source: str, y0: int | None,
-                  mode: str = "prefix") -> tuple[DataFrame, DataFrame | None]:
+                  mode: str = "prefix", tidy: dict[str, DataFrame] | None = None
+                  ) -> tuple[DataFrame, DataFrame | None]:
     """(per-row mapping result, gate rejects) of one source.
 
     The per-row result is written once under a fresh run folder and read back:
     triples and rejects are both derived from it, so the mapping is computed a
     single time, and the wide staged expressions end at a stage boundary instead
     of being re-expanded inside the triple explosion."""
-    kept, rejected = gated_source(spark, data_dir, source)
+    kept, rejected = gated_source(spark, data_dir, source, tidy)
     mapped = TR.map_rows(kept, O.MAPPINGS[source], y0, mode)
     run = new_run_dir(spark, f"mapped_{source}_{mode}")
     return write_parquet(mapped, f"{run}/mapped"), rejected
@@ -144,11 +149,12 @@ def source_rejects(source: str, mapped: DataFrame, gate_rejected: DataFrame | No
 
 
 def _map_and_write(spark: SparkSession, data_dir: str, sources: list[str], job: str) -> DataFrame:
-    y0 = common_year(spark, data_dir)
     run = new_run_dir(spark, job)
+    tidy = written_tidy_tables(spark, data_dir, f"{run}/tidy")
+    y0 = common_year(spark, data_dir, tidy)
     frames = []
     for s in sources:
-        mapped, gate_rejected = mapped_source(spark, data_dir, s, y0)
+        mapped, gate_rejected = mapped_source(spark, data_dir, s, y0, tidy=tidy)
         write_parquet(source_rejects(s, mapped, gate_rejected), f"{run}/rejects/{s}")
         frames.append(TR.explode_triples(mapped, O.MAPPINGS[s]).distinct().withColumn("source", F.lit(s)))
     triples = write_parquet(_union(frames), f"{run}/triples")
@@ -182,13 +188,14 @@ def value_map_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: tidy rows read, rows fully mapped, distinct rejected dates and
     locations, and rows stopped for any other reason (repeats counted each time)."""
-    y0 = common_year(spark, data_dir)
+    tables = written_tidy_tables(spark, data_dir, f"{new_run_dir(spark, 'transform_run_summary')}/tidy")
+    y0 = common_year(spark, data_dir, tables)
     skipped = F.col("fail_reason").isin("bad_date", "before_common_year")
     none = F.lit(None).cast("bigint")
     parts = []
     for s in O.SOURCES:
-        tidy = tidy_table(spark, data_dir, s)
-        mapped, gate_rejected = mapped_source(spark, data_dir, s, y0)
+        tidy = tables[s]
+        mapped, gate_rejected = mapped_source(spark, data_dir, s, y0, tidy=tables)
         parts.append(tidy.agg(F.count(F.lit(1)).alias("total_rows"))
                      .select(F.lit(s).alias("source"), "total_rows", none.alias("mapped_rows"),
                              none.alias("skipped_dates"), none.alias("invalid_locations"), none.alias("errors")))
