@@ -87,6 +87,13 @@ SELECT strftime(ingested_at, '%Y-%m') AS load_month, count(*) AS rows, count(*)
 FROM d GROUP BY 1
 """
 
+NA_TOKEN_CELLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} IN ({NA_TOKENS_SQL_LIST})) AS tokens, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({NA_TOKENS_SQL_LIST})) AS kept FROM price_paid_raw"
+    for c in PRICE_PAID_TEXT_COLUMNS)
+
+
 def sale_id(c=None):
     return F.upper(F.trim(F.col("transaction_id") if c is None else c))
 

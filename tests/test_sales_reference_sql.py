@@ -16,6 +16,7 @@ CASES = {
     "half_even_price_cast": (sales.half_even_price_cast, sales.HALF_EVEN_PRICE_CAST_SQL),
     "late_arrivals_by_month": (sales.late_arrivals_by_month, sales.LATE_ARRIVALS_BY_MONTH_SQL),
     "price_paid_current_state": (sales.price_paid_current_state, sales.PRICE_PAID_CURRENT_STATE_SQL),
+    "na_token_cells": (sales.na_token_cells, sales.NA_TOKEN_CELLS_SQL),
 }
 
 
@@ -53,3 +54,30 @@ def test_price_stats_match_brute_force(spark, data_dir, duck):
         assert g["sales"] == w["count"]
         assert math.isclose(g["mean_price"], w["mean"], rel_tol=1e-9)
         assert math.isclose(g["median_price"], w["median"], rel_tol=1e-9)
+
+
+def test_approx_distinct_postcodes_close_to_exact(spark, data_dir, duck):
+    got = {r["town"]: r["postcodes"] for r in sales.approx_distinct_postcodes_by_town(spark, data_dir).collect()}
+    exact = dict(duck.execute("""
+        SELECT trim(regexp_replace(upper(trim(town_city)), '^CITY OF ', '')) AS town,
+               count(DISTINCT trim(regexp_replace(upper(postcode), '\\s+', ' ', 'g'))) AS n
+        FROM price_paid_raw
+        WHERE town_city IS NOT NULL AND postcode IS NOT NULL
+          AND trim(regexp_replace(upper(postcode), '\\s+', ' ', 'g')) <> ''
+        GROUP BY 1""").fetchall())
+    assert set(got) == set(exact)
+    for town, n in exact.items():
+        if n < 100:
+            assert got[town] == n, town
+    close = sum(abs(got[t] - n) <= 0.05 * n for t, n in exact.items())
+    assert close >= 0.95 * len(exact)
+
+
+def test_outliers_are_ten_times_off_their_town_year_median(spark, data_dir):
+    stats = {(r["town"], r["year"]): r["median_price"] for r in sales.price_stats_by_town_year(spark, data_dir).collect()}
+    cur = sales.current_sales(spark, data_dir).where("town IS NOT NULL").select(
+        "transaction_id", "town", "year", "price").collect()
+    want = {r["transaction_id"] for r in cur
+            if r["price"] >= 10 * stats[(r["town"], r["year"])] or r["price"] <= stats[(r["town"], r["year"])] / 10}
+    got = {r["transaction_id"] for r in sales.price_outliers(spark, data_dir).collect()}
+    assert got == want
