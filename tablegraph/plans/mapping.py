@@ -174,13 +174,17 @@ def map_indicator_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_to_triples_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct triples of the sale rows that pass every present field (all-or-nothing)."""
-    mapped, _ = mapped_source(spark, data_dir, "price_paid", common_year(spark, data_dir), mode="atomic")
+    tidy = written_tidy_tables(spark, data_dir, f"{new_run_dir(spark, 'row_to_triples_atomic')}/tidy")
+    mapped, _ = mapped_source(spark, data_dir, "price_paid", common_year(spark, data_dir, tidy), mode="atomic",
+                              tidy=tidy)
     return TR.explode_triples(mapped, O.MAPPINGS["price_paid"]).distinct()
 
 
 def value_map_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale rows stopped at each field, by reason and value."""
-    mapped, gate_rejected = mapped_source(spark, data_dir, "price_paid", common_year(spark, data_dir))
+    tidy = written_tidy_tables(spark, data_dir, f"{new_run_dir(spark, 'value_map_rejects')}/tidy")
+    mapped, gate_rejected = mapped_source(spark, data_dir, "price_paid", common_year(spark, data_dir, tidy),
+                                          tidy=tidy)
     r = source_rejects("price_paid", mapped, gate_rejected)
     return r.groupBy("field", "reason", "value").agg(F.count(F.lit(1)).alias("rows"))
 
