@@ -130,3 +130,34 @@ def test_sales_over_time_matches_brute_force(spark, data_dir):
 
     want = _brute_force_grouped(triples, year)
     _check(cubes.sales_over_time(spark, data_dir).collect(), want, "year", "sales_count")
+
+
+def _listing_triples(spark):
+    """Made-up triples: 1,500 typed subjects with all six values (some with two prices),
+    plus an untyped subject and one missing its tenure."""
+    from pyspark.sql import functions as F
+    ids = spark.range(1500).select(F.format_string(f"{P}Property/%05d", "id").alias("s"), "id")
+    rows = [(O.RDF_TYPE, F.lit(P + "Property"), "iri")]
+    for name, pred in cubes.LISTING_COLUMNS.items():
+        rows.append((pred, F.concat(F.lit(name + "-"), F.col("id").cast("string")), "literal"))
+    frames = [ids.select("s", F.lit(p).alias("p"), o.alias("o"), F.lit(k).alias("o_kind"),
+                         F.lit(None).cast("string").alias("o_datatype")) for p, o, k in rows]
+    extra = spark.createDataFrame([
+        (f"{P}Property/00003", P + "price", "1", "literal", None),
+        (f"{P}Property/00000x", P + "price", "5", "literal", None),
+    ], "s string, p string, o string, o_kind string, o_datatype string")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.unionByName(extra).where(~((F.col("s") == f"{P}Property/00001") & (F.col("p") == P + "tenure")))
+
+
+def test_listing_equals_full_star_join(spark):
+    from tablegraph.operators import patterns as PT
+    triples = _listing_triples(spark)
+    got = cubes.basic_listing_of(triples)
+    cols = ["property", *cubes.LISTING_COLUMNS]
+    full = PT.star(triples, PT.PROPERTY_CLASS, cubes.LISTING_COLUMNS).withColumnRenamed("s", "property")
+    want = full.select(*cols).orderBy(*cols).limit(cubes.LISTING_LIMIT)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    assert got.count() == cubes.LISTING_LIMIT
