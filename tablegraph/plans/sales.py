@@ -87,6 +87,24 @@ SELECT strftime(ingested_at, '%Y-%m') AS load_month, count(*) AS rows, count(*)
 FROM d GROUP BY 1
 """
 
+PRICE_STATS_BY_TOWN_YEAR_SQL = f"""
+WITH cur AS ({PRICE_PAID_CURRENT_STATE_SQL}),
+d AS (
+  SELECT price, trim(regexp_replace(upper(trim(town_city)), '^CITY OF ', '')) AS town, trim(date_of_transfer) AS t
+  FROM cur WHERE price IS NOT NULL AND town_city IS NOT NULL),
+p AS (
+  SELECT price, town,
+         CASE WHEN regexp_matches(t, '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}( 00:00)?$')
+              AND TRY_CAST(split_part(t, '-', 1) AS INT) >= 1
+              THEN TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(split_part(t, '-', 1) AS INT),
+                                   TRY_CAST(split_part(t, '-', 2) AS INT),
+                                   TRY_CAST(split_part(split_part(t, ' ', 1), '-', 3) AS INT)) AS DATE) END AS d
+  FROM d)
+SELECT town, CAST(year(d) AS INT) AS year, count(*) AS sales, avg(price) AS mean_price,
+       CAST(median(price) AS DOUBLE) AS median_price
+FROM p WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
 NA_TOKEN_CELLS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
     f"count(*) FILTER (WHERE {c} IN ({NA_TOKENS_SQL_LIST})) AS tokens, "

@@ -17,6 +17,7 @@ CASES = {
     "late_arrivals_by_month": (sales.late_arrivals_by_month, sales.LATE_ARRIVALS_BY_MONTH_SQL),
     "price_paid_current_state": (sales.price_paid_current_state, sales.PRICE_PAID_CURRENT_STATE_SQL),
     "na_token_cells": (sales.na_token_cells, sales.NA_TOKEN_CELLS_SQL),
+    "price_stats_by_town_year": (sales.price_stats_by_town_year, sales.PRICE_STATS_BY_TOWN_YEAR_SQL),
 }
 
 
