@@ -50,3 +50,46 @@ def grouped_price(triples: DataFrame, group_values: DataFrame, key: str) -> Data
     return joined.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("count"),
         (F.sum("total") / F.sum("nn")).alias("avg_price"))
+
+
+def _is_variable(term: str) -> bool:
+    return term.startswith("?")
+
+
+def bgp(triples: DataFrame, patterns: list[tuple[str, str, str]], select: list[str] | None = None) -> DataFrame:
+    """Solutions of a basic graph pattern as a DataFrame, one column per variable.
+
+    Each pattern is (subject, predicate, object); a term starting with '?' is a
+    variable, any other term is matched exactly against the triple text (an IRI
+    without brackets, or a literal's text). Patterns are joined on their shared
+    variables with bag semantics, as a pattern query over a graph returns them;
+    patterns with no shared variable are rejected rather than cross-joined.
+    ``select`` picks and orders the variables, named with or without the '?'
+    (default: all, first-seen order)."""
+    if not patterns:
+        raise ValueError("a graph pattern needs at least one triple pattern")
+    frames, seen = [], []
+    for pattern in patterns:
+        df = triples
+        names = {}
+        for column, term in zip(("s", "p", "o"), pattern):
+            if not _is_variable(term):
+                df = df.where(F.col(column) == term)
+            elif term in names:
+                df = df.where(F.col(column) == F.col(names[term]))
+            else:
+                names[term] = column
+        frames.append(df.select(*[F.col(c).alias(v[1:]) for v, c in names.items()]))
+        seen += [v for v in names if v not in seen]
+    out, bound = frames[0], set(frames[0].columns)
+    pending = frames[1:]
+    while pending:
+        joinable = [f for f in pending if bound & set(f.columns)]
+        if not joinable:
+            raise ValueError("graph pattern is not connected; refusing a cross join")
+        nxt = joinable[0]
+        pending.remove(nxt)
+        out = out.join(nxt, sorted(bound & set(nxt.columns)))
+        bound |= set(nxt.columns)
+    wanted = [v[1:] if _is_variable(v) else v for v in (select or seen)]
+    return out.select(*wanted)

@@ -161,3 +161,30 @@ def test_listing_equals_full_star_join(spark):
     want = full.select(*cols).orderBy(*cols).limit(cubes.LISTING_LIMIT)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
     assert got.count() == cubes.LISTING_LIMIT
+
+
+def test_bgp_matches_the_two_hop_cube(spark, data_dir):
+    """The two-hop cube written as a general graph pattern gives the same pairs."""
+    from tablegraph.operators.patterns import bgp
+    triples = graph.distinct_triples(spark, data_dir)
+    pairs = bgp(triples, [("?property", P + "hasLocation", "?location"),
+                          ("?location", O.RDF_TYPE, "?location_type")])
+    want = cubes.two_hop_of(triples).select("property", "location", "location_type")
+    assert rows_of(pairs.distinct()) == rows_of(want)
+
+
+def test_bgp_star_and_repeated_variable(spark):
+    from tablegraph.operators.patterns import bgp
+    # made-up triples for the test
+    t = spark.createDataFrame([
+        ("a", P + "price", "1", "literal", None), ("a", P + "price", "2", "literal", None),
+        ("a", P + "propertyType", "d", "literal", None), ("b", P + "price", "3", "literal", None),
+        ("c", P + "same", "c", "iri", None), ("c", P + "same", "x", "iri", None),
+    ], "s string, p string, o string, o_kind string, o_datatype string")
+    star = bgp(t, [("?s", P + "price", "?price"), ("?s", P + "propertyType", "?type")], ["s", "type", "price"])
+    assert sorted(tuple(r) for r in star.collect()) == [("a", "d", "1"), ("a", "d", "2")]
+    loops = bgp(t, [("?x", P + "same", "?x")])
+    assert [tuple(r) for r in loops.collect()] == [("c",)]
+    import pytest
+    with pytest.raises(ValueError):
+        bgp(t, [("?a", P + "price", "?b"), ("?c", P + "same", "?d")])
