@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.nulls import clean_text, null_if_na
 from ..functions.numbers import half_even_bigint
+from ..tables import PRICE_PAID_TEXT_COLUMNS
+
+# Columns of a published monthly sale file, in file order (the files have no header line).
+MONTHLY_FILE_COLUMNS = PRICE_PAID_TEXT_COLUMNS[:-1]
+
+
+def read_monthly_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw sale rows of headerless monthly CSV files, in the landed raw layout.
+
+    Every cell is read as text (nothing is inferred, so no value is lost to a
+    wrong guess); ``ingest_file`` is the file's name and ``ingested_at`` the
+    file's modification time, the load time of that file. The first line is a
+    record like any other."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in MONTHLY_FILE_COLUMNS])
+    rows = (spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE")
+            .option("quote", '"').option("escape", '"').csv(path))
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
+    return rows.select(*MONTHLY_FILE_COLUMNS, name.alias("ingest_file"),
+                       F.col("_metadata.file_modification_time").alias("ingested_at"))
 
 # tidy column <- raw column, in tidy order ('price' is cast, the rest stay text)
 TIDY_FROM_RAW = [

@@ -87,3 +87,25 @@ def test_join_match_equals_inline_match(spark):
         a = sorted((r["location_name"] or "", r["m"] or "") for r in inline.collect())
         b = sorted((r["location_name"] or "", r["m"] or "") for r in joined.collect())
         assert a == b
+
+
+def test_read_monthly_files_keeps_first_line_and_text(spark, tmp_path):
+    from tablegraph.sources.price_paid import MONTHLY_FILE_COLUMNS, read_monthly_files
+    # made-up sale lines for the test, in the published column order without a header
+    lines = [
+        '"{0A1B2C3D-0000-0000-0000-000000000001}","250000","2019-01-15 00:00","AB1 2CD","D","N","F","12","",'
+        '"HIGH STREET","","KINGSMERE","KINGSMERE","KINGSMERE","A","A"',
+        '"{0A1B2C3D-0000-0000-0000-000000000002}","00120000.50","2019-1-5","","F","Y","L","FLAT 1, THE MILL","2",'
+        '"MILL LANE","","CITY OF OAKFORD","OAKFORD","OAKSHIRE","B","C"',
+    ]
+    folder = tmp_path / "monthly"
+    folder.mkdir()
+    (folder / "pp-monthly-2019-01.csv").write_text("\n".join(lines) + "\n")
+    df = read_monthly_files(spark, str(folder))
+    rows = df.orderBy("transaction_id").collect()
+    assert len(rows) == 2
+    assert df.columns == [*MONTHLY_FILE_COLUMNS, "ingest_file", "ingested_at"]
+    assert rows[0]["price"] == "250000" and rows[1]["price"] == "00120000.50"
+    assert rows[1]["paon"] == "FLAT 1, THE MILL" and rows[1]["postcode"] is None
+    assert {r["ingest_file"] for r in rows} == {"pp-monthly-2019-01.csv"}
+    assert all(r["ingested_at"] is not None for r in rows)
