@@ -13,7 +13,7 @@ from ..functions import ntriples as N
 from ..functions.dates import sale_date
 from ..functions.numbers import half_even_bigint
 from ..operators.triples import TRIPLE_COLUMNS
-from ..plans.sales import CURRENT_COLUMNS, sale_id, status_code, winners
+from ..plans.sales import CURRENT_COLUMNS, STATUS_RANK, sale_id, status_code, winners
 from ..session import list_dir, new_run_dir, path_exists
 from ..tables import SCHEMAS, table_path
 
@@ -37,37 +37,42 @@ def _committed(spark: SparkSession, folder: str) -> list[str]:
     return [v for v in list_dir(spark, folder) if path_exists(spark, f"{folder}/{v}/_SUCCESS")]
 
 
-class CurrentStateSink:
-    """foreachBatch sink: upsert a batch of sale rows into a versioned current-state table.
-
-    The table keeps the winning row of every id, deletes included as tombstones,
-    so the result is the same whatever the arrival order or batch split."""
+class ChangeLogSink:
+    """foreachBatch sink for the current-state stream: each micro-batch carries only the
+    ids whose winning row changed in it (update mode of the streaming aggregation),
+    and is appended to the change log under its batch id. A batch already written
+    before a restart is skipped, so the log has every batch exactly once."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark, self.out = spark, out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        versions = _committed(self.spark, self.out)
-        if any(v.startswith(f"b{batch_id:09d}") for v in versions):
-            return  # batch already applied before a restart
-        rows = batch.withColumn("_id", sale_id())
-        if versions:
-            rows = self.spark.read.parquet(f"{self.out}/{versions[-1]}").drop("_rank").unionByName(rows)
-        winners(rows, ["_id"]).drop("_rank").write.parquet(f"{self.out}/b{batch_id:09d}")
+        path = f"{self.out}/changes/b{batch_id:09d}"
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            return
+        batch.write.mode("overwrite").parquet(path)
 
     def current(self) -> DataFrame:
-        v = _committed(self.spark, self.out)[-1]
-        st = self.spark.read.parquet(f"{self.out}/{v}")
-        return st.where(status_code() != "D").select(
+        """The current-state table: the latest change per id, deletes left out."""
+        batches = _committed(self.spark, f"{self.out}/changes")
+        log = self.spark.read.parquet(*[f"{self.out}/changes/{b}" for b in batches]).drop("_rank")
+        st = winners(log, ["_id"])
+        return st.where(F.col("_rank") != STATUS_RANK["D"]).select(
             F.col("_id").alias("transaction_id"), half_even_bigint(F.col("price")).alias("price"),
             *[F.col(c) for c in CURRENT_COLUMNS[2:]])
 
 
 def stream_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume sale rows as a stream, upserting each batch into the current-state table."""
+    """Consume sale rows as a stream and keep the current state of every sale.
+
+    The winning row per id is a streaming aggregation: its state lives in the
+    checkpointed state store, partitioned by id, so each micro-batch costs in
+    proportion to its own rows, not to the table. Changed winners are appended to a
+    change log, which is read back as the current-state table."""
     run = new_run_dir(spark, "stream_current_state")
-    sink = CurrentStateSink(spark, f"{run}/table")
-    q = (_stream(spark, data_dir, "price_paid_raw").writeStream.foreachBatch(sink)
+    sink = ChangeLogSink(spark, f"{run}/table")
+    rows = _stream(spark, data_dir, "price_paid_raw").withColumn("_id", sale_id())
+    q = (winners(rows, ["_id"]).writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return sink.current()
