@@ -19,9 +19,11 @@ MAX_INLINE_ENTRIES = 1_000
 
 
 def _inline_entries(place_names: DataFrame, longest: bool) -> list[str] | None:
-    if place_names.limit(MAX_INLINE_ENTRIES + 1).count() > MAX_INLINE_ENTRIES:
+    # at most one entry past the bound is ever brought to the driver
+    rows = (place_names.where(F.col("name").isNotNull()).select("position", F.lower("name").alias("name"))
+            .limit(MAX_INLINE_ENTRIES + 1).collect())
+    if len(rows) > MAX_INLINE_ENTRIES:
         return None
-    rows = place_names.where(F.col("name").isNotNull()).select("position", F.lower("name").alias("name")).collect()
     if longest:
         rows.sort(key=lambda r: (-len(r["name"]), r["position"]))
     else:
