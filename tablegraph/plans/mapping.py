@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import ontology as O
-from ..functions.dates import label_year, parse_date, strip_text
+from ..functions.dates import label_year, with_date_label
 from ..functions.iris import natural_iri, sanitise
 from ..operators import triples as TR
 from ..operators.keys import with_surrogate_key
@@ -25,22 +25,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _parsed_dates(spark: SparkSession, data_dir: str, distinct: bool,
                   tidy: dict[str, DataFrame] | None = None) -> DataFrame:
-    """(source, raw, parsed, year) of the tidy date texts of all sources. The texts of
-    all sources are united first (one distinct over all of them), then each is
-    parsed with its own source's ordered formats."""
+    """(source, raw, parsed, year) of the tidy date texts of all sources; each source's
+    texts are parsed with its own formats before the union (one small expression per
+    source keeps each stage in generated code)."""
     frames = []
-    for s in O.SOURCE_DATE_FORMATS:
-        rows = tidy[s] if tidy else tidy_table(spark, data_dir, s)
-        frames.append(rows.select(F.lit(s).alias("source"), F.col("date").alias("raw")).where(F.col("raw").isNotNull()))
-    d = _union(frames)
-    if distinct:
-        d = d.distinct()
-    d = d.withColumn("_stripped", strip_text(F.col("raw")))
-    parsed = F.lit(None).cast("string")
     for s, forms in O.SOURCE_DATE_FORMATS.items():
-        parsed = F.when(F.col("source") == s, parse_date(F.col("_stripped"), forms, stripped=True)).otherwise(parsed)
-    d = d.withColumn("parsed", parsed)
-    return d.select("source", "raw", "parsed", label_year(F.col("parsed")).alias("year"))
+        rows = tidy[s] if tidy else tidy_table(spark, data_dir, s)
+        d = rows.select(F.col("date").alias("raw")).where(F.col("raw").isNotNull())
+        if distinct:
+            d = d.distinct()
+        d = with_date_label(d, "raw", forms, "parsed")
+        frames.append(d.select(F.lit(s).alias("source"), "raw", "parsed", label_year(F.col("parsed")).alias("year")))
+    return _union(frames)
 
 
 def parse_dates_multi(spark: SparkSession, data_dir: str) -> DataFrame:
