@@ -158,8 +158,9 @@ def _map_and_write(spark: SparkSession, data_dir: str, sources: list[str], job:
         mapped, gate_rejected = mapped_source(spark, data_dir, s, y0, tidy=tidy)
         write_parquet(source_rejects(s, mapped, gate_rejected), f"{run}/rejects/{s}")
         frames.append(TR.explode_triples(mapped, O.MAPPINGS[s]).distinct().withColumn("source", F.lit(s)))
-    triples = write_parquet(_union(frames), f"{run}/triples")
-    return triples.select(*TR.TRIPLE_COLUMNS).distinct()
+    triples = write_parquet(_union(frames), f"{run}/triples").select(*TR.TRIPLE_COLUMNS)
+    # each source's triples are already distinct; only several sources can share one
+    return triples if len(sources) == 1 else triples.distinct()
 
 
 def map_price_paid_triples(spark: SparkSession, data_dir: str) -> DataFrame:
