@@ -39,7 +39,7 @@ def dwellings_long(lines: DataFrame) -> DataFrame:
     """
     rows = sheet(lines, DWELLINGS)
     header = (rows.where(F.col("line_no") == DWELLINGS_HEADER_LINE)
-              .select("sheet", F.transform("cells", F.trim).alias("header")))
+              .select("sheet", F.transform("cells", lambda cell: F.trim(cell)).alias("header")))
     # the build side is the single header line of the sheet
     data = rows.where(F.col("line_no") >= DWELLINGS_FIRST_DATA_LINE).join(F.broadcast(header), "sheet")
     place_pos = F.array_position("header", "Authority Data")
