@@ -114,3 +114,77 @@ def test_school_count(spark, data_dir):
                 continue
             want.append((date.lower(), name.lower(), _half_even(row.get("number_of_schools"))))
     assert _got(ingest.tidy_table(spark, data_dir, "school_count")) == sorted(want, key=repr)
+
+
+class _TableReader:
+    """A small stdlib HTML reader: the header and body rows of the table with a given id."""
+
+    def __init__(self, table_id):
+        from html.parser import HTMLParser
+
+        reader = self
+
+        class _P(HTMLParser):
+            def handle_starttag(self, tag, attrs):
+                reader.start(tag, dict(attrs))
+
+            def handle_endtag(self, tag):
+                reader.end(tag)
+
+            def handle_data(self, data):
+                reader.data(data)
+
+        self.parser, self.table_id = _P(convert_charrefs=True), table_id
+        self.depth, self.section, self.cell, self.row = 0, None, None, None
+        self.header, self.rows = [], []
+
+    def start(self, tag, attrs):
+        if tag == "table":
+            if self.depth or attrs.get("id") == self.table_id:
+                self.depth += 1
+        elif self.depth == 1:
+            if tag in ("thead", "tbody"):
+                self.section = tag
+            elif tag == "tr":
+                self.row = []
+            elif tag in ("th", "td"):
+                self.cell = []
+
+    def end(self, tag):
+        if tag == "table" and self.depth:
+            self.depth -= 1
+        elif self.depth == 1:
+            if tag in ("th", "td") and self.cell is not None:
+                text = "".join(self.cell).strip()
+                if self.section == "thead":
+                    self.header.append(text)
+                elif self.row is not None:
+                    self.row.append(text)
+                self.cell = None
+            elif tag == "tr" and self.section == "tbody" and self.row is not None:
+                self.rows.append(self.row)
+                self.row = None
+
+    def data(self, data):
+        if self.depth == 1 and self.cell is not None:
+            self.cell.append(data)
+
+    def read(self, html):
+        self.parser.feed(html)
+        self.parser.close()
+        return self.header, self.rows
+
+
+def test_bank_rate_table(spark, data_dir):
+    want = []
+    for page in Inputs(spark, data_dir).rate_pages.orderBy("page_id").collect():
+        header, rows = _TableReader("stats-table").read(page["html"])
+        if not header:
+            continue
+        di, ri = header.index("Date Changed"), header.index("Rate")
+        for cells in rows:
+            date = cells[di] if di < len(cells) else None
+            if not date:
+                continue
+            want.append((date.lower(), _double(cells[ri] if ri < len(cells) else None)))
+    assert _got(ingest.tidy_table(spark, data_dir, "boe_rate")) == sorted(want, key=repr)
