@@ -174,21 +174,19 @@ def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str
 
 
 def explode_triples(mapped: DataFrame, mapping: O.EntityMapping | None = None) -> DataFrame:
-    """One row per emitted triple (duplicates kept): explode the slot ids, then resolve
-    each slot's subject, predicate, object, kind and datatype."""
+    """One row per emitted triple (duplicates kept): every slot of the row becomes a
+    triple struct when the row emits it (null otherwise), and the non-null ones are
+    exploded. Each staged column is read by a fixed, small number of slots."""
     if mapping is None:
         mapping = O.MAPPINGS[mapped.schema["slots"].metadata["tablegraph_source"]]
-    slots = _slots(mapping)
-    e = mapped.select("*", F.explode("slots").alias("_slot"))
-
-    def case(j: int) -> Column:
-        out = F.lit(None).cast("string")
-        for k in reversed(range(len(slots))):
-            v = slots[k][2 + j] if j < 3 else (F.lit(slots[k][5]) if j == 3 else slots[k][6])
-            out = F.when(F.col("_slot") == k, v).otherwise(out)
-        return out
-
-    return e.select(*[case(j).alias(c) for j, c in enumerate(TRIPLE_COLUMNS)])
+    structs = [
+        F.when(F.array_contains("slots", k),
+               F.struct(s.alias("s"), p.alias("p"), o.alias("o"), F.lit(kind).alias("o_kind"),
+                        dt.cast("string").alias("o_datatype")))
+        for k, (_, _, s, p, o, kind, dt) in enumerate(_slots(mapping))
+    ]
+    e = mapped.select(F.explode(F.array(*structs)).alias("_t")).where(F.col("_t").isNotNull())
+    return e.select(*[F.col("_t." + c).alias(c) for c in TRIPLE_COLUMNS])
 
 
 def rejects(mapped: DataFrame, source: str) -> DataFrame:

@@ -38,3 +38,57 @@ def test_common_earliest_year_is_latest_of_minima(spark, data_dir, per_source):
     got = {r["source"]: r["earliest_year"] for r in mapping.common_earliest_year(spark, data_dir).collect()}
     assert {s: got[s] for s in minima} == minima
     assert got["all"] == max(v for v in minima.values() if v is not None)
+
+
+TIDY_COLUMNS = ["transaction_id", "price", "date", "postcode", "property_type", "old_new", "freehold_leasehold",
+                "address_1", "address_2", "street", "location_name", "transaction_category", "transaction_status"]
+
+
+def _sale(spark, **values):
+    # a made-up tidy sale row for the test; unset fields are null
+    row = {c: None for c in TIDY_COLUMNS}
+    row.update(values)
+    schema = ", ".join(f"{c} {'bigint' if c == 'price' else 'string'}" for c in TIDY_COLUMNS)
+    return spark.createDataFrame([tuple(row[c] for c in TIDY_COLUMNS)], schema)
+
+
+def _triples(spark, df, y0=2015, mode="prefix"):
+    from tablegraph.operators import triples as TR
+    mapping_ = O.MAPPINGS["price_paid"]
+    mapped = TR.map_rows(df, mapping_, y0, mode)
+    return {(r["p"].rsplit("#", 1)[-1], r["o"]) for r in TR.explode_triples(mapped, mapping_).collect()
+            if r["s"].endswith("/ab-1")}, mapped.collect()[0]
+
+
+def test_prefix_emission_stops_at_the_first_failing_field(spark):
+    df = _sale(spark, transaction_id="{ab-1}", price=250000, date="2019-1-5", postcode="ab1 2cd",
+               property_type="q", old_new="n", location_name="kingsmere")
+    got, row = _triples(spark, df)
+    preds = {p for p, _ in got}
+    assert ("type", O.PROP + "Property") in got
+    assert ("price", "250000") in got and ("postcode", "ab1 2cd") in got
+    assert ("date", O.TIME + "FullDate/2019-01-05") in got
+    assert "propertyType" not in preds and "oldNew" not in preds and "hasLocation" not in preds
+    assert (row["fail_field"], row["fail_value"], row["fail_reason"]) == ("property_type", "q", "invalid_value")
+
+
+def test_date_before_common_year_stops_and_atomic_emits_nothing(spark):
+    df = _sale(spark, transaction_id="{ab-1}", price=1, date="2001-02-03", property_type="d")
+    got, row = _triples(spark, df, y0=2015)
+    assert {p for p, _ in got} == {"type", "transactionId", "price"}
+    assert row["fail_reason"] == "before_common_year"
+    atomic, _ = _triples(spark, df, y0=2015, mode="atomic")
+    assert atomic == set()
+
+
+def test_full_row_maps_every_field(spark):
+    df = _sale(spark, transaction_id="{ab-1}", price=1, date="2019-01-05", postcode="x", property_type="f",
+               old_new="y", freehold_leasehold="l", transaction_category="b", transaction_status="c",
+               address_1="12", address_2=None, location_name="bryn côch")
+    got, row = _triples(spark, df)
+    assert row["mapped"] is True
+    assert ("propertyType", "flats/maisonettes") in got and ("oldNew", "newly built") in got
+    assert ("tenure", "leasehold") in got and ("transactionCategory", "non-standard transaction") in got
+    assert ("transactionStatus", "c") in got and ("address1", "12") in got
+    assert "address2" not in {p for p, _ in got}
+    assert ("hasLocation", O.LOC + "Location/bryn_côch") in got
