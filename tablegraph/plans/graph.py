@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +117,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 GRAPH_SOURCES = ["schema", *O.SOURCES]
+SOURCE_JOBS_AT_ONCE = 4
 
 
 def source_triples(spark: SparkSession, data_dir: str, source: str, y0: int | None,
@@ -134,19 +136,25 @@ def build_graph(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     (lineage = first source, in schema-then-sources order) and as one Parquet table."""
     tidy = written_tidy_tables(spark, data_dir, f"{out_dir}/tidy")
     y0 = common_year(spark, data_dir, tidy)
-    done = []
-    for rank, source in enumerate(GRAPH_SOURCES):
+
+    def build_source(rank: int, source: str) -> tuple[int, str, str] | None:
         folder = f"{out_dir}/sources/{source}"
         complete = [a for a in list_dir(spark, folder) if path_exists(spark, f"{folder}/{a}/_SUCCESS")]
         if complete:
-            done.append((rank, source, f"{folder}/{complete[0]}"))
-            continue
+            return rank, source, f"{folder}/{complete[0]}"
         path = f"{folder}/attempt-{uuid.uuid4().hex[:8]}"
         try:
             source_triples(spark, data_dir, source, y0, tidy).write.mode("errorifexists").parquet(path)
-            done.append((rank, source, path))
+            return rank, source, path
         except Exception as e:  # one bad source must not stop the others
             print(f"build_knowledge_graph: source {source} failed: {type(e).__name__}: {str(e).splitlines()[0][:300]}")
+            return None
+
+    # the sources are independent: their jobs are submitted together, so small sources
+    # share the cluster instead of waiting for each other
+    with ThreadPoolExecutor(max_workers=SOURCE_JOBS_AT_ONCE) as pool:
+        results = list(pool.map(build_source, range(len(GRAPH_SOURCES)), GRAPH_SOURCES))
+    done = [r for r in results if r is not None]
     parts = [spark.read.parquet(p).select(*TRIPLE_COLUMNS, F.lit(r).alias("rank"), F.lit(s).alias("source"))
              for r, s, p in done]
     ranked = _union(parts).groupBy(*TRIPLE_COLUMNS).agg(F.min_by("source", "rank").alias("source"))
