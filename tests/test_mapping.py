@@ -92,3 +92,23 @@ def test_full_row_maps_every_field(spark):
     assert ("transactionStatus", "c") in got and ("address1", "12") in got
     assert "address2" not in {p for p, _ in got}
     assert ("hasLocation", O.LOC + "Location/bryn_côch") in got
+
+
+def test_location_gate_takes_first_contained_entry(spark, data_dir):
+    from tablegraph.plans.common import Inputs
+    entries = [r["name"].lower() for r in Inputs(spark, data_dir).place_names.orderBy("position").collect()
+               if r["name"] is not None]
+    tidy = tidy_table(spark, data_dir, "price_paid")
+    want = []
+    for r in tidy.select("transaction_id", "location_name").collect():
+        name = r["location_name"]
+        if name is None:
+            continue
+        if name.endswith(" ua"):
+            name = name[:-3]
+        hit = next((e for e in entries if e in name.lower()), None)
+        if hit is not None:
+            want.append((r["transaction_id"], hit))
+    got = [(r["transaction_id"], r["location_name"])
+           for r in mapping.location_gate(spark, data_dir).select("transaction_id", "location_name").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
