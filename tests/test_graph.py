@@ -188,3 +188,20 @@ def test_bgp_star_and_repeated_variable(spark):
     import pytest
     with pytest.raises(ValueError):
         bgp(t, [("?a", P + "price", "?b"), ("?c", P + "same", "?d")])
+
+
+def test_predicate_profile_and_multi_valued_match_brute_force(spark, data_dir):
+    triples = _distinct_triples(spark, data_dir)
+    props = {s for s, p, o, k, _ in triples if p == O.RDF_TYPE and o == P + "Property" and k == "iri"}
+    counts = defaultdict(int)
+    for s, p, *_ in triples:
+        if s in props:
+            counts[p] += 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    assert [tuple(r) for r in cubes.predicate_profile(spark, data_dir).collect()] == want
+    values = defaultdict(int)
+    for s, p, *_ in triples:
+        values[(s, p)] += 1
+    multi = {k: v for k, v in values.items() if v > 1}
+    got = {(r["s"], r["p"]): r["values"] for r in cubes.multi_valued_subjects(spark, data_dir).collect()}
+    assert got == multi
