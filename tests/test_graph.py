@@ -205,3 +205,13 @@ def test_predicate_profile_and_multi_valued_match_brute_force(spark, data_dir):
     multi = {k: v for k, v in values.items() if v > 1}
     got = {(r["s"], r["p"]): r["values"] for r in cubes.multi_valued_subjects(spark, data_dir).collect()}
     assert got == multi
+
+
+def test_namespaces_match_brute_force(spark, data_dir):
+    triples = _distinct_triples(spark, data_dir)
+    spaces = defaultdict(set)
+    for _, p, *_ in triples:
+        cut = max(p.rfind("#"), p.rfind("/"))
+        spaces[p[:cut + 1]].add(p)
+    got = {r["namespace"]: (r["predicates"], r["triples"]) for r in graph.graph_namespaces_info(spark, data_dir).collect()}
+    assert got == {ns: (len(ps), len(triples)) for ns, ps in spaces.items()}
