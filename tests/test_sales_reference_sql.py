@@ -82,3 +82,50 @@ def test_outliers_are_ten_times_off_their_town_year_median(spark, data_dir):
             if r["price"] >= 10 * stats[(r["town"], r["year"])] or r["price"] <= stats[(r["town"], r["year"])] / 10}
     got = {r["transaction_id"] for r in sales.price_outliers(spark, data_dir).collect()}
     assert got == want
+
+
+def test_validation_quarantine_matches_direct_checks(spark, data_dir):
+    import datetime
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    from tablegraph.plans.common import Inputs
+
+    def up(v):
+        return None if v is None else v.strip().upper()
+
+    def number_at_least_one(v):
+        try:
+            return v is not None and Decimal(v) >= 1
+        except InvalidOperation:
+            return False
+
+    def real_date(v):
+        m = v is not None and re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})( 00:00)?", v)
+        if not m:
+            return False
+        try:
+            return datetime.date(int(m[1]), int(m[2]), int(m[3])) is not None
+        except ValueError:
+            return False
+
+    hexd = "[0-9A-F]"
+    id_pattern = rf"\{{{hexd}{{8}}-{hexd}{{4}}-{hexd}{{4}}-{hexd}{{4}}-{hexd}{{12}}\}}"
+    checks = [
+        ("id_format", "transaction_id", lambda v: v is not None and re.fullmatch(id_pattern, v) is not None),
+        ("price", "price", number_at_least_one),
+        ("date", "date_of_transfer", real_date),
+        ("property_type", "property_type", lambda v: v in ("D", "S", "T", "F", "O")),
+        ("old_new", "old_new", lambda v: v in ("Y", "N")),
+        ("duration", "duration", lambda v: v in ("F", "L")),
+        ("ppd_category", "ppd_category", lambda v: v in ("A", "B")),
+        ("record_status", "record_status", lambda v: v in ("A", "C", "D")),
+        ("town", "town_city", lambda v: v is not None and len(v) > 0),
+    ]
+    want = []
+    for r in Inputs(spark, data_dir).price_paid_raw.collect():
+        for name, column, ok in checks:
+            if not ok(up(r[column])):
+                want.append((r["transaction_id"], r["ingest_file"], name, r[column]))
+    got = [tuple(r) for r in sales.sales_validation_quarantine(spark, data_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
