@@ -109,3 +109,16 @@ def test_read_monthly_files_keeps_first_line_and_text(spark, tmp_path):
     assert rows[1]["paon"] == "FLAT 1, THE MILL" and rows[1]["postcode"] is None
     assert {r["ingest_file"] for r in rows} == {"pp-monthly-2019-01.csv"}
     assert all(r["ingested_at"] is not None for r in rows)
+
+
+def test_surrogate_keys_repeat_on_rerun_and_keep_copies_apart(spark):
+    from tablegraph.operators.keys import with_surrogate_key
+    # made-up indicator rows for the test: exact copies, a null and an empty text
+    rows = [("a", "2019", 1.0), ("a", "2019", 1.0), ("a", "2019", 1.0), ("b", None, 2.0), ("b", "", 2.0),
+            (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "place string, date string, value double").repartition(3)
+    first = sorted(r["row_key"] for r in with_surrogate_key(df, df.columns, "Indicator").collect())
+    second = sorted(r["row_key"] for r in with_surrogate_key(df.repartition(2), df.columns, "Indicator").collect())
+    assert len(set(first)) == len(rows)
+    assert first == second
+    assert all(k.startswith("Indicator_") and len(k) == len("Indicator_") + 32 for k in first)
