@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.nulls import NA_TOKENS
 from ..sources import archives, pages, price_paid, sheets
 from ..session import new_run_dir, path_exists
 from .common import Inputs, write_parquet
@@ -20,6 +21,25 @@ TIDY_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+# NA tokens as an SQL list, for the reference SQL below
+_NA_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+
+
+def _tidy_sale_column_sql(dst: str, src: str) -> str:
+    value = (f"TRY_CAST(round_even(TRY_CAST({src} AS DECIMAL(38,6)), 0) AS BIGINT)" if dst == "price"
+             else f"lower({src})")
+    return f"CASE WHEN {src} IN ({_NA_SQL}) THEN NULL ELSE {value} END AS {dst}"
+
+
+# Reference SQL (DuckDB dialect) of the tidy sales table: NA tokens to null, text
+# lower-cased, price rounded half to even, rows without a location or date dropped.
+INGEST_PRICE_PAID_SQL = (
+    "SELECT " + ",\n       ".join(_tidy_sale_column_sql(d, s) for d, s in price_paid.TIDY_FROM_RAW)
+    + "\nFROM price_paid_raw\nWHERE town_city IS NOT NULL AND date_of_transfer IS NOT NULL"
+    + f"\n  AND town_city NOT IN ({_NA_SQL}) AND date_of_transfer NOT IN ({_NA_SQL})"
+)
+
+
 def tidy_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The tidy table of one source, as a lazy DataFrame (nothing written)."""
     if source not in TIDY_SCHEMAS:

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from tablegraph.plans import sales
+from tablegraph.plans import ingest, sales
 
 from .conftest import duck_rows, rows_of
 
@@ -18,6 +18,7 @@ CASES = {
     "price_paid_current_state": (sales.price_paid_current_state, sales.PRICE_PAID_CURRENT_STATE_SQL),
     "na_token_cells": (sales.na_token_cells, sales.NA_TOKEN_CELLS_SQL),
     "price_stats_by_town_year": (sales.price_stats_by_town_year, sales.PRICE_STATS_BY_TOWN_YEAR_SQL),
+    "ingest_price_paid": (ingest.ingest_price_paid, ingest.INGEST_PRICE_PAID_SQL),
 }
 
 
