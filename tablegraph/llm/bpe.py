@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from .common import Scratch, map_batches, text_bytes
+from .common import Scratch, text_bytes
 
 CUT_BITS = 11  # a chunk has 2,048 bytes on average
 SLOT_BITS = 26
@@ -48,7 +50,7 @@ class WordEncoder:
     truncation and padding are switched off.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000):
+    def __init__(self, definition: str, most_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -104,6 +106,19 @@ class WordEncoder:
         return b"".join([*done, self(carry)])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(definition)
+
+
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held as Python objects."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def _shared_slots(texts: DataFrame) -> np.ndarray:
     """Bitmap of the hash slots that two or more chunks of the corpus fall into.
 
@@ -112,7 +127,7 @@ def _shared_slots(texts: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches, 2000):
             digests = b"".join(xxh3_128_digest(c)[:8] for t in batch.column(0).to_pylist() for c in chunks(t))
             slots, n = np.unique(np.frombuffer(digests, "<u8") >> np.uint64(64 - SLOT_BITS), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(n > 1)], ["slot", "often"])
@@ -126,14 +141,15 @@ def _shared_slots(texts: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, ids array<int>), one row per row of ``docs``: the token ids of each whole text.
+def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
+                  text_column: str = "text") -> DataFrame:
+    """(doc_id, ids), one row per row of ``docs``: the token ids of each whole text, as packed numbers.
 
     Texts are cut into content-defined chunks. A chunk that occurs once is encoded
     where it is read; one that recurs anywhere in the corpus is encoded once and
     its ids are joined to all its places. Words cut at a chunk's ends are encoded
     again, whole, so the ids equal those of the uncut text. A null or empty text
-    gives an empty array; repeated rows and ids stay rows of their own; other
+    gives no ids; repeated rows and ids stay rows of their own; other
     columns are not read. An empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -143,10 +159,10 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     shared = spark.sparkContext.broadcast(_shared_slots(rows.select("text")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bitmap, sent = WordEncoder(definition.value), shared.value, set()
+        encoder, bitmap, sent = word_encoder(definition.value), shared.value, set()
         schema = pa.schema([("doc", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("whole", pa.bool_()),
                             *((c, pa.binary()) for c in ("digest", "text", "head", "ids", "tail"))])
-        for batch in batches:
+        for batch in _small(batches):
             out = []
             for doc, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 parts: list[tuple[bytes | None, bytes]] = []
@@ -173,16 +189,16 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
-        for batch in batches:
+        encoder = word_encoder(definition.value)
+        for batch in _small(batches):
             heads, ids, tails = list(zip(*map(encoder.piece, batch.column(1).to_pylist()))) or ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.binary()) for c in (heads, ids, tails))],
                 ["digest", "head", "ids", "tail"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, now, pieces = WordEncoder(definition.value), None, []
-        for batch in batches:
+        encoder, now, pieces = word_encoder(definition.value), None, []
+        for batch in _small(batches):
             done = []
             for doc, doc_id, *piece in zip(*(c.to_pylist() for c in batch.columns)):
                 if now is not None and now[0] != doc:
@@ -207,30 +223,36 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     cut_up = placed.select(columns).union(pieces.where("not whole and digest is null").select(columns))
     joined = (cut_up.repartition("doc").sortWithinPartitions("doc", "place")
               .select("doc", "doc_id", "head", "ids", "tail").mapInArrow(assemble, "doc_id bigint, ids binary"))
-    wide = np.dtype("<u2" if Tokenizer.from_str(definition.value).get_vocab_size() <= 1 << 16 else "<u4")
+    return pieces.where("whole").select("doc_id", "ids").union(joined)
+
 
-    def unpack(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values = batch.column(1).to_pylist()
-        ends = np.cumsum([0, *(len(v) // wide.itemsize for v in values)], dtype=np.int32)
-        flat = pa.array(np.frombuffer(b"".join(values), dtype=wide).astype(np.int32))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)],
-                                          ["doc_id", "ids"])
+def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, ids array<int>): ``encode_packed`` with the ids as numbers."""
+
+    def pick(ids: list[int], text: str) -> tuple:
+        return (ids,)
+
+    return decode(encode_packed(docs, tokenizer_file, id_column, text_column), tokenizer_file, pick, "ids array<int>")
 
-    both = pieces.where("whole").select("doc_id", "ids").union(joined)
-    return map_batches(both, unpack, "doc_id bigint, ids array<int>")
 
+def decode(packed: DataFrame, tokenizer_file: str, pick: Callable[[list[int], str], tuple], schema: str) -> DataFrame:
+    """(doc_id, and what ``pick`` returns) from (doc_id, packed ids).
 
-def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(doc_id, ids, text) from (doc_id, ids): the tokenizer's decoded text, special tokens included."""
-    definition = encoded.sparkSession.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
+    ``pick`` gets a document's ids and the text that the tokenizer decodes them to,
+    special tokens included, and returns the values of the columns in ``schema``.
+    It runs inside the tasks, so only what is asked for leaves them.
+    """
+    definition = packed.sparkSession.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
+    schema = f"doc_id bigint, {schema}"
+    fields = to_arrow_schema(packed.sparkSession.createDataFrame([], schema).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                texts = tokenizer.decode_batch(part.column(1).to_pylist(), skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
+        encoder = word_encoder(definition.value)
+        for batch in _small(batches):
+            ids = [np.frombuffer(x, dtype=encoder.dtype).tolist() for x in batch.column(1).to_pylist()]
+            texts = encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            columns = zip(*map(pick, ids, texts))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(fields)[1:]))], schema=fields)
+
+    return packed.mapInArrow(run, schema)

@@ -6,6 +6,7 @@ Each takes (spark, data_dir) and returns one row per document, page or vector.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens, and digests of the ids and of the text decoded from them, of every document."""
-    return digests(bpe.encode(_table(spark, data_dir, "documents"), word_tokenizer()))
+    packed = bpe.encode_packed(_table(spark, data_dir, "documents"), word_tokenizer())
+    return bpe.decode(packed, word_tokenizer(), token_digest, TOKEN_DIGEST)
 
 
-def digests(encoded: DataFrame, *columns: str) -> DataFrame:
-    """The same for encoded documents, with further columns of them."""
-    return bpe.decode(encoded, word_tokenizer()).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"), *columns)
+TOKEN_DIGEST = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
+
+def token_digest(ids: list[int], text: str) -> tuple[int, str, str]:
+    return len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
