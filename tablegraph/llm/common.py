@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,24 +47,3 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], s
 def text_bytes(df: DataFrame, column: str) -> F.Column:
     """A text column as UTF-8 bytes, null as empty."""
     return F.coalesce(df[column], F.lit("")).cast("binary")
-
-
-class Memo(dict):
-    """A dictionary that computes missing values and starts afresh when full."""
-
-    def __init__(self, fn: Callable, most: int = 400_000):
-        super().__init__()
-        self.fn, self.most = fn, most
-
-    def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.fn(key)
-        return value
-
-
-def runs(values: np.ndarray) -> np.ndarray:
-    """Start of every run of equal neighbours in a sorted array, and its length at the end."""
-    if not len(values):
-        return np.zeros(1, dtype=np.int64)
-    return np.r_[0, np.flatnonzero(values[1:] != values[:-1]) + 1, len(values)]

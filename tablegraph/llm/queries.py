@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import table_path
-from . import bpe, mixing, quality, secrets, simhash
+from . import bpe, embeddings, mixing, quality, secrets, simhash, web_text
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.simhash_groups(_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
 
 
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label, at a cosine of 0.93 or more."""
+    return embeddings.near_vectors(_table(spark, data_dir, "embeddings"), least_cosine=0.93)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    return web_text.main_text(_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, digest and places of the secrets in every document."""
     found = secrets.scan(_table(spark, data_dir, "documents"))
