@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import table_path
-from . import bpe, embeddings, mixing, quality, secrets, simhash, web_text
+from . import bpe, embeddings, mixing, passages, quality, secrets, simhash, web_text
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.simhash_groups(_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share, at a similarity of 0.8 or more."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"), min_words=50, similarity=0.8)
+
+
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label, at a cosine of 0.93 or more."""
     return embeddings.near_vectors(_table(spark, data_dir, "embeddings"), least_cosine=0.93)
