@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import table_path
-from . import bpe, embeddings, mixing, passages, quality, secrets, simhash, web_text
+from . import bpe, embeddings, licenses, mixing, passages, quality, resampling, secrets, simhash, web_text
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +34,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.repeated_passages(_table(spark, data_dir, "documents"), min_words=50, similarity=0.8)
 
 
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn by how much they read like those labelled good and not toxic.
+
+    As large a share is kept as the labels call good.
+    """
+    labels = _table(spark, data_dir, "labels").where("doc_id is not null and quality is not null")
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
+    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+    return resampling.resample(_table(spark, data_dir, "documents"), good, 1.0 if share is None else share)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a document that holds a known licence notice."""
+    return licenses.license_notices(_table(spark, data_dir, "documents"))
+
+
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label, at a cosine of 0.93 or more."""
     return embeddings.near_vectors(_table(spark, data_dir, "embeddings"), least_cosine=0.93)
