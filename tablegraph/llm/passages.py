@@ -15,15 +15,20 @@ PARAGRAPH = ("doc_id bigint, row bigint, line int, n_words int, digest binary, b
 
 
 def shingle_hashes(words: list[bytes], size: int = 5) -> np.ndarray:
-    """Different hashes of the runs of ``size`` words, sorted; fewer words are one run."""
+    """Different hashes of the runs of ``size`` words, sorted; fewer words are one run.
+
+    They have 32 bits: among the shingles of two paragraphs of 100 words, two
+    different ones look equal once in 400,000 pairs.
+    """
     line = b" ".join(words)
     n = len(words) - size + 1
     if n <= 1:
-        return np.array([xxh3_64_intdigest(line)], dtype=np.uint64)
+        return np.array([xxh3_64_intdigest(line) >> 32], dtype=np.uint32)
     ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1) - 1
     starts = np.r_[0, ends[:-1] + 1]
     parts = map(line.__getitem__, map(slice, starts[:n].tolist(), ends[size - 1:].tolist()))
-    return np.unique(np.fromiter(map(xxh3_64_intdigest, parts), dtype=np.uint64, count=n))
+    hashes = np.fromiter(map(xxh3_64_intdigest, parts), dtype=np.uint64, count=n)
+    return np.unique((hashes >> np.uint64(32)).astype(np.uint32))
 
 
 class Banding:
@@ -41,8 +46,8 @@ class Banding:
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         least = np.full(len(self.factors), np.iinfo(np.uint64).max, dtype=np.uint64)
         for i in range(0, len(hashes), 2048):
-            mixed = hashes[i:i + 2048, None] * self.factors
-            least = np.minimum(least, (mixed ^ mixed >> np.uint64(32)).min(axis=0))
+            mixed = (hashes[i:i + 2048, None] + np.uint64(1)) * self.factors
+            least = np.minimum(least, (mixed ^ mixed >> np.uint64(29)).min(axis=0))
         keys = np.arange(self.shape[0], dtype=np.uint64)
         for column in least.reshape(self.shape).T:
             keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
@@ -51,7 +56,7 @@ class Banding:
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50,
-                      similarity: float = 0.8) -> DataFrame:
+                      similarity: float = 0.8, turns: int = 3) -> DataFrame:
     """(doc_id, line, n_words, component_id, n_copies, removed): paragraphs found in several documents.
 
     A paragraph is a line of at least ``min_words`` words; shorter lines, such as
@@ -64,10 +69,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     and documents without a repeated passage have no rows. Null and empty texts
     have no paragraphs. Other columns are not read.
 
-    Equal paragraphs are compared once. In each band a paragraph is first compared
-    with one other of its bucket, chosen by hash, which joins most groups without
-    comparing all their pairs. Paragraphs that stay apart from it are then compared
-    with every paragraph of the bucket's other groups, so no match in a bucket is lost.
+    Equal paragraphs are compared once. In each of ``turns`` turns, a paragraph is
+    compared with one other of each of its 12 buckets, chosen by hash, unless they are
+    in one group already. So the work grows with the number of paragraphs and not with
+    the square of a group; a match is lost only if no turn and no band joins its ends.
     """
     scratch = Scratch(docs.sparkSession, "passages")
     banding = Banding()
@@ -91,34 +96,35 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     found = scratch.write(map_batches(rows, cut, PARAGRAPH).withColumn("node", F.monotonically_increasing_id()))
     same = found.groupBy("digest").agg(F.min("node").alias("node"))
     banded = found.join(same.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("band"))
+    # dealt out by band once, for the count and for the join with it
+    banded = banded.repartition("band")
+    shared = banded.groupBy("band").count().where("count > 1").select("band")
+    crowded = scratch.write(banded.join(shared, "band"))
+    sets = scratch.write(found.select("node", "shingles").join(crowded.select("node").distinct(), "node", "left_semi"))
+
     def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
         def jaccard(x: bytes, y: bytes) -> float:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
             both = len(np.intersect1d(x, y, assume_unique=True))
             return both / (len(x) + len(y) - both)
 
         near = pa.array([jaccard(x, y) >= similarity for x, y in zip(*(c.to_pylist() for c in batch.columns[2:]))], pa.bool_())
         return pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(near)
 
-    sets = found.select("node", "shingles")
-
     def matches(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         pairs = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         return scratch.write(map_batches(pairs.select("a", "b", "set_a", "set_b"), similar, "a bigint, b bigint"))
 
-    centres = banded.groupBy("band").agg(
-        F.min(F.struct(F.xxhash64("band", "node"), "node"))["node"].alias("other"), F.count("*").alias("n"))
-    centres = centres.where("n > 1").select("band", "other")
-    links = matches(banded.join(centres, "band").where("node <> other"))
-    # a paragraph that is not yet in the group of its bucket's centre meets the bucket's other groups
-    roots = components(links, scratch)
-    grouped = banded.join(centres.select("band"), "band", "left_semi").join(roots, "node", "left").select(
-        "band", "node", F.coalesce("root", "node").alias("root"))
-    others = grouped.toDF("band", "other", "other_root")
-    apart = grouped.join(centres, "band").join(others.drop("band").distinct(), "other").where("root <> other_root")
-    rest = apart.select("band", "node", "root").join(others, "band").where("root <> other_root")
-    roots = components(links.union(matches(rest)), scratch)
+    links, grouped = None, crowded.withColumn("root", F.col("node"))
+    for turn in range(turns):
+        centres = grouped.groupBy("band").agg(
+            F.min(F.struct(F.xxhash64("band", "node", F.lit(turn)), "node", "root")).alias("centre"))
+        centres = centres.select("band", F.col("centre.node").alias("other"), F.col("centre.root").alias("other_root"))
+        found_now = matches(grouped.join(centres, "band").where("root <> other_root"))
+        links = found_now if links is None else links.union(found_now)
+        roots = components(links, scratch)
+        grouped = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = same.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = scratch.write(found.select("doc_id", "row", "line", "n_words", "digest").join(groups, "digest").drop("digest"))
     sizes = members.groupBy("root").agg(
