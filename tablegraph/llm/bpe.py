@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from .common import Scratch, text_bytes
+from .common import Scratch, slices, text_bytes
 
 CUT_BITS = 11  # a chunk has 2,048 bytes on average
 SLOT_BITS = 26
@@ -112,13 +112,6 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that few texts are held as Python objects."""
-    for batch in batches:
-        for i in range(0, batch.num_rows, rows):
-            yield batch.slice(i, rows)
-
-
 def _shared_slots(texts: DataFrame) -> np.ndarray:
     """Bitmap of the hash slots that two or more chunks of the corpus fall into.
 
@@ -127,7 +120,7 @@ def _shared_slots(texts: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches, 2000):
+        for batch in slices(batches, 2000):
             digests = b"".join(xxh3_128_digest(c)[:8] for t in batch.column(0).to_pylist() for c in chunks(t))
             slots, n = np.unique(np.frombuffer(digests, "<u8") >> np.uint64(64 - SLOT_BITS), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(n > 1)], ["slot", "often"])
@@ -162,7 +155,7 @@ def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id
         encoder, bitmap, sent = word_encoder(definition.value), shared.value, set()
         schema = pa.schema([("doc", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("whole", pa.bool_()),
                             *((c, pa.binary()) for c in ("digest", "text", "head", "ids", "tail"))])
-        for batch in _small(batches):
+        for batch in slices(batches):
             out = []
             for doc, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 parts: list[tuple[bytes | None, bytes]] = []
@@ -190,7 +183,7 @@ def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id
 
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition.value)
-        for batch in _small(batches):
+        for batch in slices(batches):
             heads, ids, tails = list(zip(*map(encoder.piece, batch.column(1).to_pylist()))) or ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.binary()) for c in (heads, ids, tails))],
@@ -198,7 +191,7 @@ def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, now, pieces = word_encoder(definition.value), None, []
-        for batch in _small(batches):
+        for batch in slices(batches):
             done = []
             for doc, doc_id, *piece in zip(*(c.to_pylist() for c in batch.columns)):
                 if now is not None and now[0] != doc:
@@ -248,7 +241,7 @@ def decode(packed: DataFrame, tokenizer_file: str, pick: Callable[[list[int], st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition.value)
-        for batch in _small(batches):
+        for batch in slices(batches):
             ids = [np.frombuffer(x, dtype=encoder.dtype).tolist() for x in batch.column(1).to_pylist()]
             texts = encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)
             columns = zip(*map(pick, ids, texts))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,15 @@ class Scratch:
     shared storage instead of being computed twice.
     """
 
+    #: Lists that note every scratch folder made while they stand here.
+    noted: ClassVar[list[list[Scratch]]] = []
+
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.path = new_run_dir(spark, job)
         self.count = 0
+        for made in self.noted:
+            made.append(self)
 
     def write(self, df: DataFrame, compression: str = "snappy") -> DataFrame:
         self.count += 1
@@ -33,13 +40,36 @@ class Scratch:
         df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def remove(self) -> None:
+        """Delete the folder that this object made, once nothing reads its tables any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def scratches() -> Iterator[list[Scratch]]:
+    """The scratch folders that are made inside the ``with`` block."""
+    made: list[Scratch] = []
+    Scratch.noted.append(made)
+    try:
+        yield made
+    finally:
+        Scratch.noted.remove(made)
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held as Python objects."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+    pa.default_memory_pool().release_unused()  # Python workers live on after the task
+
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df`` inside the tasks."""
+    """Apply ``fn`` to small Arrow batches of ``df`` inside the tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield fn(batch)
+        yield from map(fn, slices(batches, 2000))
 
     return df.mapInArrow(run, schema)
 

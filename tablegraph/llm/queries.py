@@ -103,3 +103,7 @@ TOKEN_DIGEST = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 def token_digest(ids: list[int], text: str) -> tuple[int, str, str]:
     return len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
+
+
+def tokens_and_digest(ids: list[int], text: str) -> tuple[int, str, str, list[int]]:
+    return *token_digest(ids, text), ids

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from .common import Scratch, map_batches, text_bytes
+from .common import Scratch, map_batches, slices, text_bytes
 
 BITS = 16
 
@@ -69,7 +69,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float, id_column: st
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BITS), dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 found, n = np.unique(features(text), return_counts=True)
                 total[0, found] += n
