@@ -106,10 +106,10 @@ class WordEncoder:
         return b"".join([*done, self(carry)])
 
 
-@lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
+@lru_cache(maxsize=2)
+def word_encoder(definition: str, most_words: int = 500_000) -> WordEncoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, most_words)
 
 
 def _shared_slots(texts: DataFrame) -> np.ndarray:
@@ -135,7 +135,7 @@ def _shared_slots(texts: DataFrame) -> np.ndarray:
 
 
 def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
+                  text_column: str = "text", most_words: int = 500_000) -> DataFrame:
     """(doc_id, ids), one row per row of ``docs``: the token ids of each whole text, as packed numbers.
 
     Texts are cut into content-defined chunks. A chunk that occurs once is encoded
@@ -143,7 +143,8 @@ def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id
     its ids are joined to all its places. Words cut at a chunk's ends are encoded
     again, whole, so the ids equal those of the uncut text. A null or empty text
     gives no ids; repeated rows and ids stay rows of their own; other
-    columns are not read. An empty table gives no rows.
+    columns are not read. An empty table gives no rows. ``most_words`` bounds the words
+    that each Python worker remembers with their ids, about 200 bytes each.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "bpe")
@@ -152,7 +153,7 @@ def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id
     shared = spark.sparkContext.broadcast(_shared_slots(rows.select("text")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bitmap, sent = word_encoder(definition.value), shared.value, set()
+        encoder, bitmap, sent = word_encoder(definition.value, most_words), shared.value, set()
         schema = pa.schema([("doc", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("whole", pa.bool_()),
                             *((c, pa.binary()) for c in ("digest", "text", "head", "ids", "tail"))])
         for batch in slices(batches):
@@ -182,7 +183,7 @@ def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition.value)
+        encoder = word_encoder(definition.value, most_words)
         for batch in slices(batches):
             heads, ids, tails = list(zip(*map(encoder.piece, batch.column(1).to_pylist()))) or ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -190,7 +191,7 @@ def encode_packed(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id
                 ["digest", "head", "ids", "tail"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, now, pieces = word_encoder(definition.value), None, []
+        encoder, now, pieces = word_encoder(definition.value, most_words), None, []
         for batch in slices(batches):
             done = []
             for doc, doc_id, *piece in zip(*(c.to_pylist() for c in batch.columns)):
@@ -240,7 +241,7 @@ def decode(packed: DataFrame, tokenizer_file: str, pick: Callable[[list[int], st
     fields = to_arrow_schema(packed.sparkSession.createDataFrame([], schema).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition.value)
+        encoder = word_encoder(definition.value, 0)  # encodes nothing
         for batch in slices(batches):
             ids = [np.frombuffer(x, dtype=encoder.dtype).tolist() for x in batch.column(1).to_pylist()]
             texts = encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)
