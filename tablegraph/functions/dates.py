@@ -74,16 +74,14 @@ def parse_form(s: Column, form: str) -> Column:
     raise ValueError(f"unknown date form {form!r}")
 
 
-def parse_date(c: Column, forms: list[str], stripped: bool = False) -> Column:
-    """Label from the first of ``forms`` that parses, else null."""
-    s = c if stripped else strip_text(c)
-    return F.coalesce(*[parse_form(s, f) for f in forms]) if len(forms) > 1 else parse_form(s, forms[0])
+def parse_date(c: Column, forms: list[str]) -> Column:
+    """Label from the first of ``forms`` that parses, else null; padded text parses as none."""
+    return F.coalesce(*[parse_form(c, f) for f in forms]) if len(forms) > 1 else parse_form(c, forms[0])
 
 
 def with_date_label(df: DataFrame, column: str, forms: list[str], out: str) -> DataFrame:
-    """df + ``out``: the label of ``column`` (text is stripped once, in its own projection)."""
-    return (df.withColumn("_stripped", strip_text(F.col(column)))
-            .withColumn(out, parse_date(F.col("_stripped"), forms, stripped=True)).drop("_stripped"))
+    """df + ``out``: the label of ``column`` ."""
+    return df.withColumn(out, parse_date(F.col(column), forms))
 
 
 def label_year(label: Column) -> Column:

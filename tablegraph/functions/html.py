@@ -22,7 +22,7 @@ TBODY = r"(?is)<tbody\b[^>]*>(.*?)</tbody>"
 ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"
 ANCHOR = r"(?is)<a\b[^>]*>.*?</a>"
-HREF = r"""(?is)^<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+HREF = r"""(?is)^<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 ANCHOR_TEXT = r"(?is)^<a\b[^>]*>(.*?)</a>$"
 
 

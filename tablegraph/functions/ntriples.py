@@ -15,7 +15,8 @@ from .dates import strip_text
 # IRI text: no brackets, quotes, braces, pipe, caret, backtick, backslash, space or control character
 _IRI_BODY = r'[^<>"{}|^`\\\x00-\x20]*'
 _IRI = "<(" + _IRI_BODY + ")>"
-_LIT = r'"((?:[^"\\]|\\["\\nt])*)"(?:\^\^' + _IRI + r")?"
+# possessive, so that a literal of any length takes no stack
+_LIT = r'"([^"\\]*+(?:\\["\\nt][^"\\]*+)*+)"(?:\^\^' + _IRI + r")?"
 # groups: 1 subject, 2 predicate, 3 IRI object with its brackets, 4 literal text, 5 datatype
 _STATEMENT = _IRI + r"[ \t]+" + _IRI + r"[ \t]+(?:(<" + _IRI_BODY + ">)|" + _LIT + r")[ \t]*\."
 LINE_PATTERN = "^" + _STATEMENT + "$"

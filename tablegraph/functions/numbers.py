@@ -14,7 +14,7 @@ def half_even_bigint(c: Column) -> Column:
     Null for NA tokens, non-numbers and values out of bigint range
     ('250000.5' gives 250000, '250001.5' gives 250002).
     """
-    return _try_cast(F.bround(_try_cast(null_if_na(c), "decimal(38,6)"), 0), "bigint")
+    return _try_cast(F.bround(_try_cast(null_if_na(c), "decimal(38,18)"), 0), "bigint")
 
 
 def to_double(c: Column) -> Column:

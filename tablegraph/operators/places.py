@@ -1,11 +1,8 @@
 """Match tidy place names against the ordered place dictionary.
 
-A dictionary of at most ``MAX_INLINE_ENTRIES`` names is compiled into the
-match expression itself (a narrow, shuffle-free projection; the size is
-counted before the names are read). A larger dictionary is matched exactly
-by an equi-join: every distinct name is cut into its substrings of the
-lengths that occur in the dictionary, joined to the entries, and the best
-entry per name is joined back.
+Every distinct name is cut into its substrings of the lengths that occur in the
+dictionary, these are joined to the entries, and the best entry per name is
+joined back. Null and empty entries match nothing.
 """
 
 from __future__ import annotations
@@ -13,28 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.places import clean_location, first_contained
-
-MAX_INLINE_ENTRIES = 1_000
-
-
-def _inline_entries(place_names: DataFrame, longest: bool) -> list[str] | None:
-    # at most one entry past the bound is ever brought to the driver
-    rows = (place_names.where(F.col("name").isNotNull()).select("position", F.lower("name").alias("name"))
-            .limit(MAX_INLINE_ENTRIES + 1).collect())
-    if len(rows) > MAX_INLINE_ENTRIES:
-        return None
-    if longest:
-        rows.sort(key=lambda r: (-len(r["name"]), r["position"]))
-    else:
-        rows.sort(key=lambda r: r["position"])
-    seen, out = set(), []
-    for r in rows:
-        if r["name"] not in seen:
-            seen.add(r["name"])
-            out.append(r["name"])
-    return out
-
+from ..functions.places import clean_location
 
 def _joined_match(df: DataFrame, cleaned: Column, place_names: DataFrame, out: str, longest: bool) -> DataFrame:
     entries = (place_names.where(F.col("name").isNotNull() & (F.length("name") > 0))
@@ -56,9 +32,6 @@ def match_places(df: DataFrame, column: str, place_names: DataFrame, out: str =
     """df + ``out``: the dictionary entry contained in clean(column), case-insensitively;
     the smallest position wins, or with ``longest`` the longest entry (ties by position)."""
     cleaned = clean_location(F.col(column))
-    entries = _inline_entries(place_names, longest)
-    if entries is not None:
-        return df.withColumn(out, first_contained(cleaned, entries))
     return _joined_match(df, cleaned, place_names, out, longest)
 
 

@@ -25,9 +25,3 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return the written table (cuts lineage)."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def persist_result(spark: SparkSession, df: DataFrame, job: str, name: str | None = None) -> DataFrame:
-    """Write a job result under a fresh run folder and return it read back."""
-    run = new_run_dir(spark, job)
-    return write_parquet(df, f"{run}/{name or job}")

@@ -43,12 +43,12 @@ def graph_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_ntriples(triples: DataFrame, path: str) -> None:
     """Save triples as N-Triples text files (one line per triple)."""
-    triples.select(N.to_line(*[F.col(c) for c in TRIPLE_COLUMNS]).alias("value")).write.text(path)
+    triples.select(N.to_line(*[F.col(c) for c in TRIPLE_COLUMNS]).alias("value")).write.text(path, lineSep="\n")
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     """Triples of N-Triples text files; raises when a line does not parse."""
-    lines = spark.read.text(path).select(F.lit(0).cast("bigint").alias("line_id"),
+    lines = spark.read.text(path, lineSep="\n").select(F.lit(0).cast("bigint").alias("line_id"),
                                          F.lit(path).alias("file"), F.col("value").alias("line"))
     return GL.parse_lines(lines).select(*TRIPLE_COLUMNS)
 

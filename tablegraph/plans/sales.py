@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -141,8 +140,8 @@ def winners(raw: DataFrame, keys: list[str]) -> DataFrame:
     rows = raw.where(status_code().isin(*STATUS_RANK)).withColumn("_rank", _status_rank())
     first = ["ingested_at", "_rank", "ingest_file"]
     order = F.struct(*first, *[c for c in raw.columns if c not in keys and c not in first])
-    value = F.struct(*[F.col(c) for c in raw.columns if c not in keys], F.col("_rank"))
-    return rows.groupBy(*keys).agg(F.max_by(value, order).alias("_w")).select(*keys, "_w.*")
+    values = [F.col("_w")[c].alias(c) for c in [*(c for c in raw.columns if c not in keys), "_rank"]]
+    return rows.groupBy(*keys).agg(F.max(order).alias("_w")).select(*keys, *values)
 
 
 def current_state_of(raw: DataFrame) -> DataFrame:
@@ -204,8 +203,10 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sales priced at least ten times above or below their town-year median."""
     s = current_sales(spark, data_dir).where(F.col("town").isNotNull())
     med = group_median(s, ["town", "year"], "price", "median_price")
-    j = s.join(med, ["town", "year"]).withColumn("ratio", F.col("price") / F.col("median_price"))
-    return j.where((F.col("ratio") >= OUTLIER_FACTOR) | (F.col("ratio") <= 1.0 / OUTLIER_FACTOR)).select(
+    price, median = F.col("price"), F.col("median_price")
+    far = (price >= median * OUTLIER_FACTOR) | (price * OUTLIER_FACTOR <= median)
+    j = s.join(med, ["town", "year"]).withColumn("ratio", F.try_divide(price, median))
+    return j.where(far & (price != median)).select(
         "transaction_id", "town", F.col("year").cast("int").alias("year"), "price", "median_price", "ratio")
 
 
@@ -374,7 +375,7 @@ def validation_results(raw: DataFrame) -> DataFrame:
     id_ok = up("transaction_id").rlike(rf"^\{{{hexd}{{8}}-{hexd}{{4}}-{hexd}{{4}}-{hexd}{{4}}-{hexd}{{12}}\}}$")
     checks = [
         ("id_format", "transaction_id", id_ok),
-        ("price", "price", up("price").try_cast("decimal(38,6)") >= 1),
+        ("price", "price", up("price").rlike(r"^[+-]?(\d+\.?\d*|\.\d+)(E[+-]?\d+)?$") & (up("price").try_cast("double") >= 1)),
         ("date", "date_of_transfer", sale_date(up("date_of_transfer")).isNotNull()),
         ("property_type", "property_type", up("property_type").isin("D", "S", "T", "F", "O")),
         ("old_new", "old_new", up("old_new").isin("Y", "N")),
@@ -423,6 +424,3 @@ def half_even_price_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.groupBy(F.col("price").alias("raw")).agg(F.count(F.lit(1)).alias("rows")) \
         .select("raw", half_even_bigint(F.col("raw")).alias("price"), "rows")
 
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -8,7 +8,6 @@ temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,10 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -20,11 +20,13 @@ from ..tables import SCHEMAS, table_path
 LATENESS_MONTHS = 7  # a month's sales count as on time until the first day of month + 7 months
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """A file stream over a landed table: its folder of part files, or, when the table is
     a single file, its parent folder filtered to that file name."""
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -38,7 +38,7 @@ def test_parse_date_forms_in_order(spark):
     assert got["1971 FEB"] == "1971-02" and got["1971 feb"] == "1971-02"
     assert got["1971 Q3"] == "1971-07"
     assert got["1999 Q5"] is None and got["2001 Sept"] is None and got["x"] is None
-    assert got[" 2019 "] == "2019"
+    assert got[" 2019 "] is None
     assert got[None] is None
 
 
@@ -122,3 +122,21 @@ def test_surrogate_keys_repeat_on_rerun_and_keep_copies_apart(spark):
     assert len(set(first)) == len(rows)
     assert first == second
     assert all(k.startswith("Indicator_") and len(k) == len("Indicator_") + 32 for k in first)
+
+
+def test_long_literals_and_carriage_returns_parse(spark, tmp_path):
+    from tablegraph.plans.graph import read_ntriples, write_ntriples
+
+    rows = [("http://e/s", "http://e/p", text, "literal", None) for text in ("x" * 1_000_000 + "\\", "a\rb\n\"c\"")]
+    triples = spark.createDataFrame(rows, "s string, p string, o string, o_kind string, o_datatype string")
+    write_ntriples(triples, str(tmp_path / "graph"))
+    assert {r.o for r in read_ntriples(spark, str(tmp_path / "graph")).collect()} == {r[2] for r in rows}
+
+
+def test_prices_and_links_at_the_edges(spark):
+    from tablegraph.functions.html import HREF
+    from tablegraph.functions.numbers import half_even_bigint
+
+    row = spark.range(1).select(half_even_bigint(F.lit("1.4999999")).alias("price"), F.regexp_extract(
+        F.lit('<a data-href="no" href="yes">'), HREF, 1).alias("link")).first()
+    assert (row.price, row.link) == (1, "yes")
