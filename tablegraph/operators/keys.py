@@ -1,18 +1,17 @@
 """Stable surrogate keys for rows without a natural key.
 
-key = <class local name>_<hash of the row's values and its occurrence number
-among identical rows>. Identical rows get occurrence numbers 1..n, so reruns
-give the same keys and copies stay apart. Numbering never gathers a group of
-copies into one task: each input partition numbers its own copies, and a
-small per-(row, partition) count table supplies each partition's offset.
+key = <class local name>_<hash of the row's values and its number among equal
+rows>. Equal rows are counted and numbered 1..n, so reruns and other splits of
+the input give the same keys, and copies stay apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NULL_MARK = "\u0000"
+COPIES_AT_ONCE = 10_000
 
 
 def row_hash(cols: list[str]) -> Column:
@@ -21,22 +20,14 @@ def row_hash(cols: list[str]) -> Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
-def with_occurrence(df: DataFrame, cols: list[str], out: str = "occurrence") -> DataFrame:
-    """df + ``out``: 1..n over each group of rows identical in ``cols``."""
-    tagged = df.withColumn("_h", row_hash(cols)).withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_seq", F.monotonically_increasing_id())
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_h", "_pid").orderBy("_seq")))
-    counts = tagged.groupBy("_h", "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.partitionBy("_h").orderBy("_pid")
-                                                .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select("_h", "_pid", "_offset"), ["_h", "_pid"])
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_pid", "_seq", "_local", "_offset", "_n"))
-
-
-def with_surrogate_key(df: DataFrame, cols: list[str], class_local_name: str, out: str = "row_key") -> DataFrame:
-    """df + ``out`` = '<class>_<32 hex>' from the values and occurrence number."""
-    occ = with_occurrence(df, cols)
-    digest = F.substring(F.sha2(F.concat_ws("\u0001", F.col("_h"), F.col("occurrence").cast("string")), 256), 1, 32)
-    return occ.withColumn(out, F.concat(F.lit(class_local_name + "_"), digest)).drop("_h", "occurrence")
+def with_surrogate_key(df: DataFrame, class_local_name: str, out: str = "row_key") -> DataFrame:
+    """df + ``out`` = '<class>_<32 hex>' from all values and the number among equal rows.
+
+    Copies are counted before the shuffle and numbered in two steps, so neither a
+    task's input nor an array grows with a group of equal rows."""
+    first = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"), F.lit(COPIES_AT_ONCE).cast("bigint")))
+    last = F.least(F.col("_first") + COPIES_AT_ONCE - 1, F.col("_copies"))
+    numbered = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_first", first).withColumn("_copy", F.explode(F.sequence("_first", last))))
+    digest = F.sha2(F.concat_ws("\u0001", row_hash(df.columns), F.col("_copy").cast("string")), 256)
+    return numbered.select(*df.columns, F.concat(F.lit(class_local_name + "_"), F.substring(digest, 1, 32)).alias(out))

@@ -144,7 +144,7 @@ def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str
         keyed = df.withColumn("row_key", F.col(mapping.key_column))
         s = natural_iri(mapping.subject_prefix, F.col("row_key"))
     else:
-        keyed = with_surrogate_key(df, list(df.columns), mapping.class_local_name)
+        keyed = with_surrogate_key(df, mapping.class_local_name)
         s = F.concat(F.lit(mapping.subject_prefix), F.col("row_key"))
     staged = _stage_fields(keyed.withColumn("s", s), mapping, y0)
     n = len(mapping.fields)

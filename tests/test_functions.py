@@ -117,8 +117,8 @@ def test_surrogate_keys_repeat_on_rerun_and_keep_copies_apart(spark):
     rows = [("a", "2019", 1.0), ("a", "2019", 1.0), ("a", "2019", 1.0), ("b", None, 2.0), ("b", "", 2.0),
             (None, None, None), (None, None, None)]
     df = spark.createDataFrame(rows, "place string, date string, value double").repartition(3)
-    first = sorted(r["row_key"] for r in with_surrogate_key(df, df.columns, "Indicator").collect())
-    second = sorted(r["row_key"] for r in with_surrogate_key(df.repartition(2), df.columns, "Indicator").collect())
+    first = sorted(r["row_key"] for r in with_surrogate_key(df, "Indicator").collect())
+    second = sorted(r["row_key"] for r in with_surrogate_key(df.repartition(2), "Indicator").collect())
     assert len(set(first)) == len(rows)
     assert first == second
     assert all(k.startswith("Indicator_") and len(k) == len("Indicator_") + 32 for k in first)
