@@ -41,7 +41,7 @@ def group_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
 
 
 def least_squares_line(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
-    """Per group: n, slope and intercept of the least-squares line y = a + b x, from
+    """Per group: n, slope, intercept and mean of y of the least-squares line y = a + b x, from
     partial sums (one aggregation, no group ever gathered)."""
     g = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
@@ -49,4 +49,5 @@ def least_squares_line(df: DataFrame, keys: list[str], x: str, y: str) -> DataFr
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
     return g.select(*keys, "n", slope.alias("slope"),
-                    ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("intercept"))
+                    ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("intercept"),
+                    (F.col("sy") / F.col("n")).alias("mean"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import ontology as O
 from ..functions.dates import parse_date, sale_date, strip_text
-from ..functions.nulls import is_na_token
+from ..functions.nulls import clean_text, is_na_token
 from ..functions.numbers import half_even_bigint
 from ..operators.places import location_gate as gate_rows
 from ..operators.places import match_places
@@ -248,33 +248,47 @@ def price_trend_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly repeat-sales price index (base year = 100).
-
-    A property is its postcode, primary and secondary address and street. Each
-    resale is paired with the same property's previous sale; the log price ratio
-    of a pair is regressed on year dummies (+1 resale year, -1 previous year).
-    Pairs are reduced to sums per (previous year, resale year), so the normal
-    equations are a years x years system solved on the driver.
-    """
-    s = _current_with_address(spark, data_dir).where(F.col("price") > 0)
-    w = Window.partitionBy("property").orderBy("date", "transaction_id")
-    pairs = s.select("property", "date", "price", F.lag("date").over(w).alias("d0"), F.lag("price").over(w).alias("p0")) \
-        .where(F.col("d0").isNotNull())
-    cells = pairs.groupBy(F.year("d0").alias("y0"), F.year("date").alias("y1")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("price") / F.col("p0"))).alias("sy")).collect()
-    return _solve_index(spark, cells)
-
-
-def _current_with_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = Inputs(spark, data_dir).price_paid_raw.withColumn("_id", sale_id())
-    w = winners(raw, ["_id"]).where(F.col("_rank") != STATUS_RANK["D"])
-    prop = F.concat_ws("|", *[F.coalesce(F.upper(F.trim(c)), F.lit("")) for c in ("postcode", "paon", "saon", "street")])
-    return (w.select(F.col("_id").alias("transaction_id"), prop.alias("property"),
+    """Yearly repeat-sales price index (first year = 100) over current sales."""
+    return _solve_index(spark, resale_growth(current_addresses(Inputs(spark, data_dir).price_paid_raw)).collect())
+
+
+def current_addresses(raw: DataFrame) -> DataFrame:
+    """Current sales with a price above zero, a date and a full address.
+
+    A property is its town, street, house and flat; the flat may be missing, and a
+    postcode is not needed, since the same house is often loaded with and without one."""
+    w = winners(raw.withColumn("_id", sale_id()), ["_id"]).where(F.col("_rank") != STATUS_RANK["D"])
+
+    def part(name: str):
+        text = F.trim(clean_text(F.col(name)))
+        return F.when(text != "", text)
+
+    return (w.select(F.col("_id").alias("transaction_id"), town(part("town_city")).alias("town"),
+                     part("street").alias("street"), part("paon").alias("house"),
+                     F.coalesce(part("saon"), F.lit("")).alias("flat"),
                      half_even_bigint(F.col("price")).alias("price"), sale_date(F.col("date_of_transfer")).alias("date"))
-            .where(F.col("price").isNotNull() & F.col("date").isNotNull() & F.col("postcode").isNotNull()))
+            .where("price > 0").dropna(subset=["town", "street", "house", "date"]))
+
+
+def resale_growth(sales: DataFrame) -> DataFrame:
+    """(y0, y1, n, sy): resales by year of the previous sale and of the resale, with
+    their number and the sum of their log price ratios.
+
+    Resales within one year say nothing about growth between years, so the first and
+    last sale of a property in each year are enough. They are found by partial
+    aggregation, and the window sees one row per property and year."""
+    sale = F.struct("date", "transaction_id", F.log("price").alias("y"))
+    home = ["town", "street", "house", "flat"]
+    years = sales.groupBy(*home, F.year("date").alias("y1")).agg(F.min(sale).alias("first"), F.max(sale).alias("last"))
+    w = Window.partitionBy(*home).orderBy("y1")
+    pairs = years.select(F.lag("y1").over(w).alias("y0"), "y1",
+                         (F.col("first.y") - F.lag("last.y").over(w)).alias("growth")).where("y0 is not null")
+    return pairs.groupBy("y0", "y1").agg(F.count(F.lit(1)).alias("n"), F.sum("growth").alias("sy"))
 
 
 def _solve_index(spark: SparkSession, cells) -> DataFrame:
+    """Regress log price ratios on year dummies (+1 resale year, -1 previous year); the
+    normal equations are a years x years system."""
     years = sorted({r["y0"] for r in cells} | {r["y1"] for r in cells})
     schema = "year int, index double, pairs bigint"
     if len(years) < 2:
@@ -284,8 +298,6 @@ def _solve_index(spark: SparkSession, cells) -> DataFrame:
     xtx, xty, pairs = np.zeros((k, k)), np.zeros(k), np.zeros(k, dtype=np.int64)
     for r in cells:
         i, j, n, sy = pos[r["y0"]], pos[r["y1"]], r["n"], r["sy"]
-        if i == j:
-            continue
         xtx[i, i] += n
         xtx[j, j] += n
         xtx[i, j] -= n
@@ -302,18 +314,28 @@ def _solve_index(spark: SparkSession, cells) -> DataFrame:
 
 
 def region_price_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Towns grouped by k-means on (mean log price, yearly growth) of their current sales."""
+    """Towns grouped by k-means on (mean log price, yearly growth) of their current sales.
+
+    Growth is too uncertain under 30 sales: such towns are returned without a segment."""
+    return price_segments(_trend_rows(spark, data_dir), k)
+
+
+def price_segments(rows: DataFrame, k: int) -> DataFrame:
+    """(town, n, log_price, growth, segment) from sales as (town, t in years, y = log price)."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    rows = _trend_rows(spark, data_dir)
-    fit = least_squares_line(rows, ["town"], "t", "y")
-    level = rows.groupBy("town").agg(F.avg("y").alias("log_price"))
-    feats = fit.where(F.col("n") >= TREND_MIN_SALES).join(level, "town") \
-        .select("town", "n", "log_price", (F.exp("slope") - 1).alias("growth"))
-    vec = VectorAssembler(inputCols=["log_price", "growth"], outputCol="raw").transform(feats)
+    fit = least_squares_line(rows, ["town"], "t", "y").select(
+        "town", "n", F.col("mean").alias("log_price"), (F.exp("slope") - 1).alias("growth"))
+    towns = write_parquet(fit, f"{new_run_dir(rows.sparkSession, 'price_segments')}/towns")
+    sure = (F.col("n") >= TREND_MIN_SALES) & F.col("growth").isNotNull()
+    known = towns.where(sure)
+    rest = towns.where(~sure).withColumn("segment", F.lit(None).cast("int"))
+    if known.isEmpty():
+        return rest
+    vec = VectorAssembler(inputCols=["log_price", "growth"], outputCol="raw").transform(known)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=7, featuresCol="features", predictionCol="segment").fit(scaled)
-    return model.transform(scaled).select("town", "n", "log_price", "growth", F.col("segment").cast("int"))
+    return model.transform(scaled).select(*towns.columns, F.col("segment").cast("int")).unionByName(rest)
 
 
 def _sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

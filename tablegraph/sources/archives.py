@@ -12,7 +12,9 @@ import csv
 import fnmatch
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from ..functions.numbers import half_even_bigint
 
 SCHOOL_MEMBER_GLOB = "spc_school_characteristics_*.csv"
 SCHOOL_COLUMNS = ("time_period", "la_name", "number_of_schools")
-MEMBER_SCHEMA = "archive_id bigint, member string, bytes bigint, chosen boolean, readable boolean, error string"
+MEMBER_SCHEMA = "archive_id bigint, member string, bytes bigint, chosen boolean, readable boolean"
 SCHOOL_RAW_SCHEMA = ("archive_id bigint, member string, line_no bigint, "
                      "time_period string, la_name string, number_of_schools string")
 _BATCH = 20_000
@@ -46,46 +48,64 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for aid, content in zip(batch["archive_id"], batch["content"]):
-            z, err = _open(content)
+            z, _ = _open(content)
             if z is None:
-                out.append((aid, None, 0, False, False, err))
+                out.append((aid, None, 0, False, False))
                 continue
             files = [i for i in z.infolist() if not i.is_dir()]
             chosen = choose_member([i.filename for i in files])
-            out += [(aid, i.filename, i.file_size, i.filename == chosen, True, None) for i in files]
-        yield pd.DataFrame(out, columns=["archive_id", "member", "bytes", "chosen", "readable", "error"])
+            out += [(aid, i.filename, i.file_size, i.filename == chosen, True) for i in files]
+        yield pd.DataFrame(out, columns=["archive_id", "member", "bytes", "chosen", "readable"])
+
+
+def _school_member(content: bytes) -> tuple[zipfile.ZipFile | None, str | None, str | None]:
+    """(archive, chosen member, problem). The member is read to its end once, so that a
+    damaged one is known before any of its rows is used."""
+    z, err = _open(content)
+    if z is None:
+        return None, None, f"cannot open: {err}"
+    member = choose_member([i.filename for i in z.infolist() if not i.is_dir()])
+    if member is None:
+        return z, None, f"no member matching {SCHOOL_MEMBER_GLOB}"
+    try:
+        for _ in _records(z, member):
+            pass
+    except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, csv.Error, NotImplementedError,
+            RuntimeError) as e:  # damaged, not CSV text, of an unknown compression, or encrypted
+        return z, None, f"cannot read {member}: {type(e).__name__}: {e}"
+    return z, member, None
+
+
+def _records(z: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
+    with z.open(member) as fh:
+        yield from csv.reader(io.TextIOWrapper(fh, encoding="utf-8-sig", newline=""))
 
 
 def _school_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["archive_id", "member", "line_no", *SCHOOL_COLUMNS]
     for batch in batches:
         for aid, content in zip(batch["archive_id"], batch["content"]):
-            z, _ = _open(content)
-            if z is None:
-                continue
-            member = choose_member([i.filename for i in z.infolist() if not i.is_dir()])
+            z, member, _ = _school_member(content)
             if member is None:
                 continue
-            try:
-                with z.open(member) as fh:
-                    reader = csv.reader(io.TextIOWrapper(fh, encoding="utf-8-sig", newline=""))
-                    header = next(reader, None)
-                    if header is None:
-                        continue
-                    missing = [c for c in SCHOOL_COLUMNS if c not in header]
-                    if missing:
-                        raise ValueError(f"archive {aid} member {member} lacks columns {missing}")
-                    idx = [header.index(c) for c in SCHOOL_COLUMNS]
-                    rows = []
-                    for n, rec in enumerate(reader, start=1):
-                        rows.append((aid, member, n, *[rec[i] if i < len(rec) else None for i in idx]))
-                        if len(rows) >= _BATCH:
-                            yield pd.DataFrame(rows, columns=cols)
-                            rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=cols)
-            except (zipfile.BadZipFile, EOFError, UnicodeDecodeError):
+            records = _records(z, member)
+            header = next(records, None)
+            if header is None:
                 continue
+            missing = [c for c in SCHOOL_COLUMNS if c not in header]
+            if missing:
+                raise ValueError(f"archive {aid} member {member} lacks columns {missing}")
+            idx = [header.index(c) for c in SCHOOL_COLUMNS]
+            lines = ((aid, member, n, *[rec[i] if i < len(rec) else None for i in idx])
+                     for n, rec in enumerate(records, start=1))
+            while rows := list(islice(lines, _BATCH)):
+                yield pd.DataFrame(rows, columns=cols)
+
+
+def _problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        batch["problem"] = [_school_member(content)[2] for content in batch.pop("content")]
+        yield batch[batch["problem"].notna()]
 
 
 def members(archives: DataFrame) -> DataFrame:
@@ -104,12 +124,7 @@ def school_counts(archives: DataFrame) -> DataFrame:
 
 
 def archive_report(archives: DataFrame) -> DataFrame:
-    """Archives that fail to open or hold no matching member: (archive_id, path, problem)."""
-    m = members(archives)
-    per = m.groupBy("archive_id").agg(F.max(F.col("readable").cast("int")).alias("readable"),
-                                      F.max(F.col("chosen").cast("int")).alias("chosen"),
-                                      F.first("error", ignorenulls=True).alias("error"))
-    problem = F.when(F.col("readable") == 0, F.concat(F.lit("cannot open: "), F.col("error"))).when(
-        F.col("chosen") == 0, F.lit(f"no member matching {SCHOOL_MEMBER_GLOB}"))
-    return (archives.select("archive_id", "path").join(per, "archive_id")
-            .select("archive_id", "path", problem.alias("problem")).where(F.col("problem").isNotNull()))
+    """(archive_id, path, problem) of archives that fail to open, hold no matching member
+    or hold a damaged one; none of their rows are used."""
+    return archives.select("archive_id", "path", "content").mapInPandas(
+        _problems, "archive_id bigint, path string, problem string")
