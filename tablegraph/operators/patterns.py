@@ -1,15 +1,14 @@
 """Basic graph patterns over a triple DataFrame (s, p, o, o_kind, o_datatype).
 
-A star pattern (all patterns share the subject) is answered with joins on
-``s`` of per-predicate projections. Multi-valued predicates give every
-combination (bag semantics). Aggregate cubes pre-aggregate the numeric side
-per subject, so a subject with many values never multiplies rows before the
-final group-by.
+A star pattern (all patterns share the subject) reads the triples once and groups
+them once by subject. Multi-valued predicates give every combination (bag
+semantics). Aggregate cubes sum the numeric side per subject, so a subject with
+many values never multiplies rows before the final group-by.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import ontology as O
@@ -17,39 +16,47 @@ from .. import ontology as O
 PROPERTY_CLASS = O.PROP + "Property"
 
 
-def typed_subjects(triples: DataFrame, cls: str = PROPERTY_CLASS) -> DataFrame:
-    """Distinct subjects s with (s, rdf:type, cls)."""
-    return (triples.where((F.col("p") == O.RDF_TYPE) & (F.col("o") == cls) & (F.col("o_kind") == "iri"))
-            .select("s").distinct())
-
-
-def values(triples: DataFrame, predicate: str, out: str) -> DataFrame:
-    """(s, out) for every triple of ``predicate``; one row per distinct object."""
-    return triples.where(F.col("p") == predicate).select("s", F.col("o").alias(out))
-
+def is_typed(cls: str = PROPERTY_CLASS) -> Column:
+    """Whether a triple states that its subject is a ``cls``."""
+    return (F.col("p") == O.RDF_TYPE) & (F.col("o") == cls) & (F.col("o_kind") == "iri")
 
-def star(triples: DataFrame, cls: str, columns: dict[str, str]) -> DataFrame:
-    """Solutions of: ?s a cls ; p1 ?c1 ; p2 ?c2 ... as rows (s, c1, c2, ...)."""
-    out = typed_subjects(triples, cls)
-    for col, pred in columns.items():
-        out = out.join(values(triples, pred, col), "s")
-    return out
 
-
-def price_stats(triples: DataFrame) -> DataFrame:
-    """Per Property subject: n price values, the count and sum of the numeric ones."""
-    price = triples.where(F.col("p") == O.PROP + "price").select("s", F.col("o").try_cast("double").alias("v"))
-    agg = price.groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.count("v").alias("nn"), F.sum("v").alias("total"))
-    return agg.join(typed_subjects(triples), "s", "left_semi")
-
-
-def grouped_price(triples: DataFrame, group_values: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` value: solutions (s, price, key) counted over every combination and
-    the mean of the numeric prices over those solutions."""
-    joined = group_values.join(price_stats(triples), "s")
-    return joined.groupBy(key).agg(
-        F.sum("n").cast("bigint").alias("count"),
-        (F.sum("total") / F.sum("nn")).alias("avg_price"))
+def typed_subjects(triples: DataFrame, cls: str = PROPERTY_CLASS) -> DataFrame:
+    """Distinct subjects s with (s, rdf:type, cls)."""
+    return triples.where(is_typed(cls)).select("s").distinct()
+
+
+def star_values(triples: DataFrame, cls: str, columns: dict[str, str]) -> DataFrame:
+    """Subjects of ``cls`` that have every predicate: (s, c1, c2, ...), each column an
+    array of the predicate's objects."""
+    typed = is_typed(cls)
+    lists = [F.collect_list(F.when(F.col("p") == pred, F.col("o"))).alias(col) for col, pred in columns.items()]
+    subjects = (triples.where(typed | F.col("p").isin(*columns.values())).groupBy("s")
+                .agg(F.bool_or(typed).alias("_typed"), *lists).where("_typed").drop("_typed"))
+    for col in columns:
+        subjects = subjects.where(F.size(col) > 0)
+    return subjects
+
+
+def combinations(subjects: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per combination of the arrays' values."""
+    for col in columns:
+        subjects = subjects.withColumn(col, F.explode(col))
+    return subjects
+
+
+def grouped_price(triples: DataFrame, in_group: Column, value: Column, key: str) -> DataFrame:
+    """Per ``key``: solutions (s, price, key) over every combination, and the mean of the
+    numeric prices over them. ``in_group`` picks the triples that hold a key and
+    ``value`` reads it."""
+    typed, priced = is_typed(), F.col("p") == O.PROP + "price"
+    number = F.when(priced, F.col("o").try_cast("double"))
+    subjects = triples.where(typed | priced | in_group).groupBy("s").agg(
+        F.bool_or(typed).alias("typed"), F.count_if(priced).alias("n"), F.count(number).alias("numbers"),
+        F.sum(number).alias("total"), F.collect_list(F.when(in_group, value)).alias("keys"))
+    solutions = subjects.where("typed and n > 0").select(F.explode("keys").alias(key), "n", "numbers", "total")
+    return solutions.groupBy(key).agg(F.sum("n").cast("bigint").alias("count"),
+                                      F.try_divide(F.sum("total"), F.sum("numbers")).alias("avg_price"))
 
 
 def _is_variable(term: str) -> bool:

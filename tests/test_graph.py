@@ -157,7 +157,8 @@ def test_listing_equals_full_star_join(spark):
     triples = _listing_triples(spark)
     got = cubes.basic_listing_of(triples)
     cols = ["property", *cubes.LISTING_COLUMNS]
-    full = PT.star(triples, PT.PROPERTY_CLASS, cubes.LISTING_COLUMNS).withColumnRenamed("s", "property")
+    full = PT.bgp(triples, [("?property", O.RDF_TYPE, PT.PROPERTY_CLASS),
+                            *[("?property", pred, f"?{col}") for col, pred in cubes.LISTING_COLUMNS.items()]])
     want = full.select(*cols).orderBy(*cols).limit(cubes.LISTING_LIMIT)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
     assert got.count() == cubes.LISTING_LIMIT
@@ -215,3 +216,9 @@ def test_namespaces_match_brute_force(spark, data_dir):
         spaces[p[:cut + 1]].add(p)
     got = {r["namespace"]: (r["predicates"], r["triples"]) for r in graph.graph_namespaces_info(spark, data_dir).collect()}
     assert got == {ns: (len(ps), len(triples)) for ns, ps in spaces.items()}
+
+
+def test_each_cube_reads_the_graph_once(spark, data_dir):
+    for cube in (cubes.price_by_type, cubes.sales_over_time, cubes.new_vs_old, cubes.basic_property_listing):
+        plan = cube(spark, data_dir)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan") == 1, cube.__name__
