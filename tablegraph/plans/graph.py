@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from .. import ontology as O
 from ..functions import ntriples as N
 from ..operators.triples import TRIPLE_COLUMNS, explode_triples
-from ..session import checkpoint_root, list_dir, new_run_dir, path_exists
+from ..session import checkpoint_root, new_run_dir
 from ..sources import graph_lines as GL
-from .common import Inputs, write_parquet
+from .common import Inputs, finished, write_once, write_parquet
 from .ingest import written_tidy_tables
 from .mapping import common_year, mapped_source, schema_triples
 
@@ -49,7 +50,7 @@ def write_ntriples(triples: DataFrame, path: str) -> None:
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     """Triples of N-Triples text files; raises when a line does not parse."""
     lines = spark.read.text(path, lineSep="\n").select(F.lit(0).cast("bigint").alias("line_id"),
-                                         F.lit(path).alias("file"), F.col("value").alias("line"))
+                                                       F.lit(path).alias("file"), F.col("value").alias("line"))
     return GL.parse_lines(lines).select(*TRIPLE_COLUMNS)
 
 
@@ -116,7 +117,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-GRAPH_SOURCES = ["schema", *O.SOURCES]
 SOURCE_JOBS_AT_ONCE = 4
 
 
@@ -129,41 +129,57 @@ def source_triples(spark: SparkSession, data_dir: str, source: str, y0: int | No
     return explode_triples(mapped, O.MAPPINGS[source]).distinct()
 
 
-def build_graph(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Build the graph under ``out_dir``: per-source triple tables (skipped when already
-    complete, so a stopped build restarts from the written sources), a failing source
-    reported and left out, then the duplicate-free union saved as N-Triples per source
-    (lineage = first source, in schema-then-sources order) and as one Parquet table."""
-    tidy = written_tidy_tables(spark, data_dir, f"{out_dir}/tidy")
-    y0 = common_year(spark, data_dir, tidy)
-
-    def build_source(rank: int, source: str) -> tuple[int, str, str] | None:
-        folder = f"{out_dir}/sources/{source}"
-        complete = [a for a in list_dir(spark, folder) if path_exists(spark, f"{folder}/{a}/_SUCCESS")]
-        if complete:
-            return rank, source, f"{folder}/{complete[0]}"
-        path = f"{folder}/attempt-{uuid.uuid4().hex[:8]}"
+def each_source(job: Callable[[str], DataFrame], sources: list[str]) -> dict[str, DataFrame]:
+    """``job`` of every source, without those that fail; a failure is reported.
+
+    The jobs are submitted together, so small sources share the cluster instead of
+    waiting for each other."""
+
+    def attempt(source: str) -> DataFrame | None:
         try:
-            source_triples(spark, data_dir, source, y0, tidy).write.mode("errorifexists").parquet(path)
-            return rank, source, path
+            return job(source)
         except Exception as e:  # one bad source must not stop the others
-            print(f"build_knowledge_graph: source {source} failed: {type(e).__name__}: {str(e).splitlines()[0][:300]}")
+            print(f"build_knowledge_graph: source {source} failed: {type(e).__name__}: {str(e)[:300]}")
             return None
 
-    # the sources are independent: their jobs are submitted together, so small sources
-    # share the cluster instead of waiting for each other
     with ThreadPoolExecutor(max_workers=SOURCE_JOBS_AT_ONCE) as pool:
-        results = list(pool.map(build_source, range(len(GRAPH_SOURCES)), GRAPH_SOURCES))
-    done = [r for r in results if r is not None]
-    parts = [spark.read.parquet(p).select(*TRIPLE_COLUMNS, F.lit(r).alias("rank"), F.lit(s).alias("source"))
-             for r, s, p in done]
-    ranked = _union(parts).groupBy(*TRIPLE_COLUMNS).agg(F.min_by("source", "rank").alias("source"))
-    graph = write_parquet(ranked, f"{out_dir}/graph")
-    graph.select(N.to_line(*[F.col(c) for c in TRIPLE_COLUMNS]).alias("value"), "source") \
-        .write.partitionBy("source").text(f"{out_dir}/ntriples")
+        found = dict(zip(sources, pool.map(attempt, sources)))
+    return {source: df for source, df in found.items() if df is not None}
+
+
+def build_graph(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Build the graph under ``out_dir``: the duplicate-free union of all sources' triples,
+    as one Parquet table and as N-Triples per source (a shared triple belongs to the
+    first source that has it, in schema-then-sources order).
+
+    A source that fails is reported and left out. Called again with the same folder,
+    a stopped build goes on from the tables that are complete, and a source that
+    failed is tried again."""
+    tidy = each_source(lambda s: written_tidy_tables(spark, data_dir, f"{out_dir}/tidy", [s])[s], O.SOURCES)
+    y0 = common_year(spark, data_dir, tidy) if tidy else None
+    # the common year decides which rows are mapped, so tables of another year are not reused
+    parts = each_source(lambda s: write_once(spark, f"{out_dir}/sources-{y0}/{s}",
+                                             lambda: source_triples(spark, data_dir, s, y0, tidy)),
+                        ["schema", *tidy])
+    version = f"{y0}-{'-'.join(parts)}"
+    graph = write_once(spark, f"{out_dir}/graph-{version}", lambda: united(parts))
+    lines = f"{out_dir}/ntriples-{version}"
+    if finished(spark, lines) is None:
+        graph.select(N.to_line(*[F.col(c) for c in TRIPLE_COLUMNS]).alias("value"), "source") \
+            .write.partitionBy("source").text(f"{lines}/attempt-{uuid.uuid4().hex[:8]}", lineSep="\n")
     return graph.select(*TRIPLE_COLUMNS)
 
 
+def united(parts: dict[str, DataFrame]) -> DataFrame:
+    """Distinct triples with the first source of each. Sales are subjects of their own
+    source alone, whose triples are distinct already, so only the rest is compared."""
+    ranked = _union([df.select(*TRIPLE_COLUMNS, F.lit(rank).alias("rank"), F.lit(source).alias("source"))
+                     for rank, (source, df) in enumerate(parts.items())])
+    sale = (F.col("source") == "price_paid") & F.col("s").startswith(O.MAPPINGS["price_paid"].subject_prefix)
+    shared = ranked.where(~sale).groupBy(*TRIPLE_COLUMNS).agg(F.min_by("source", "rank").alias("source"))
+    return shared.unionByName(ranked.where(sale).drop("rank"))
+
+
 def build_knowledge_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set union of the schema triples and every source's triples, written per source
     as N-Triples and as one combined table in a fresh run folder."""

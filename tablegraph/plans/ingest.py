@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.nulls import NA_TOKENS
 from ..sources import archives, pages, price_paid, sheets
-from ..session import new_run_dir, path_exists
-from .common import Inputs, write_parquet
+from ..session import new_run_dir
+from .common import Inputs, write_once, write_parquet
 
 # declared tidy schemas: (column, type) in order
 TIDY_SCHEMAS: dict[str, list[tuple[str, str]]] = {
@@ -57,12 +57,12 @@ def written_tidy_tables(spark: SparkSession, data_dir: str, folder: str,
     reused, so a stopped job restarts without cleaning it again."""
     out = {}
     for source in sources or list(TIDY_SCHEMAS):
-        path = f"{folder.rstrip('/')}/{source}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
+        def clean(source: str = source) -> DataFrame:
             df = tidy_table(spark, data_dir, source)
             check_schema(df, source)
-            df.write.mode("overwrite").parquet(path)
-        out[source] = spark.read.parquet(path)
+            return df
+
+        out[source] = write_once(spark, f"{folder.rstrip('/')}/{source}", clean)
     return out
 
 
@@ -111,10 +111,10 @@ def ingest_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_school_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each landed archive's school-characteristics member into (date, location_name,
-    school_count); archives that fail to open or hold no such member are reported."""
-    i = Inputs(spark, data_dir)
-    for r in archives.archive_report(i.school_archives).collect():
-        print(f"school_count: archive {r['archive_id']} ({r['path']}): {r['problem']}")
+    school_count); archives without a sound member of that kind are written to a report."""
+    report = f"{new_run_dir(spark, 'school_archives')}/problems"
+    bad = write_parquet(archives.archive_report(Inputs(spark, data_dir).school_archives), report)
+    print(f"school_count: {bad.count()} unreadable archives, listed in {report}")
     return _write_tidy(spark, tidy_table(spark, data_dir, "school_count"), "school_count")
 
 
@@ -192,7 +192,7 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of every landed archive, flagging the one the school-count job reads."""
-    return archives.members(Inputs(spark, data_dir).school_archives).drop("error")
+    return archives.members(Inputs(spark, data_dir).school_archives)
 
 
 def quarter_column_labels(spark: SparkSession, data_dir: str) -> DataFrame:

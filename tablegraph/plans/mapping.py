@@ -30,7 +30,9 @@ def _parsed_dates(spark: SparkSession, data_dir: str, distinct: bool,
     source keeps each stage in generated code)."""
     frames = []
     for s, forms in O.SOURCE_DATE_FORMATS.items():
-        rows = tidy[s] if tidy else tidy_table(spark, data_dir, s)
+        if tidy is not None and s not in tidy:
+            continue
+        rows = tidy[s] if tidy is not None else tidy_table(spark, data_dir, s)
         d = rows.select(F.col("date").alias("raw")).where(F.col("raw").isNotNull())
         if distinct:
             d = d.distinct()
@@ -108,7 +110,7 @@ def surrogate_subject_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for s in O.INDICATOR_SOURCES:
         df = tidy_table(spark, data_dir, s)
-        keyed = with_surrogate_key(df, list(df.columns), O.MAPPINGS[s].class_local_name)
+        keyed = with_surrogate_key(df, O.MAPPINGS[s].class_local_name)
         parts.append(keyed.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("row_key").alias("distinct_keys"))
                      .select(F.lit(s).alias("source"), "rows", "distinct_keys"))
     return _union(parts)

@@ -31,12 +31,13 @@ class MonthlyMerge:
         self.state_dir = state_dir.rstrip("/")
 
     def _versions(self) -> list[str]:
-        return [v for v in list_dir(self.spark, f"{self.state_dir}/state")
-                if path_exists(self.spark, f"{self.state_dir}/state/{v}/_SUCCESS")]
+        """Versions whose ledger is complete. It is written after the state, so a merge
+        that stopped between the two never happened."""
+        return [v for v in list_dir(self.spark, f"{self.state_dir}/ledger")
+                if path_exists(self.spark, f"{self.state_dir}/ledger/{v}/_SUCCESS")]
 
     def ledger(self) -> DataFrame:
-        parts = [v for v in list_dir(self.spark, f"{self.state_dir}/ledger")
-                 if path_exists(self.spark, f"{self.state_dir}/ledger/{v}/_SUCCESS")]
+        parts = self._versions()
         if not parts:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.parquet(*[f"{self.state_dir}/ledger/{p}" for p in parts])

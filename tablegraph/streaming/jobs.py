@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from ..functions import ntriples as N
 from ..functions.dates import sale_date
 from ..functions.numbers import half_even_bigint
+from ..operators.keys import row_hash
 from ..operators.triples import TRIPLE_COLUMNS
+from ..plans.common import finished, write_once
 from ..plans.sales import CURRENT_COLUMNS, STATUS_RANK, sale_id, status_code, winners
-from ..session import list_dir, new_run_dir, path_exists
+from ..session import list_dir, new_run_dir
 from ..tables import SCHEMAS, table_path
 
 LATENESS_MONTHS = 7  # a month's sales count as on time until the first day of month + 7 months
@@ -35,44 +37,55 @@ def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int | Non
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
-def _committed(spark: SparkSession, folder: str) -> list[str]:
-    return [v for v in list_dir(spark, folder) if path_exists(spark, f"{folder}/{v}/_SUCCESS")]
+def _batches(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the micro-batches written to their end below ``folder``, in order."""
+    return [b for b in list_dir(spark, folder) if finished(spark, f"{folder}/{b}")]
 
 
-class ChangeLogSink:
-    """foreachBatch sink for the current-state stream: each micro-batch carries only the
-    ids whose winning row changed in it (update mode of the streaming aggregation),
-    and is appended to the change log under its batch id. A batch already written
-    before a restart is skipped, so the log has every batch exactly once."""
+def _read(spark: SparkSession, folder: str, batches: list[str]) -> DataFrame:
+    return spark.read.parquet(*[finished(spark, f"{folder}/{b}") for b in batches])
+
+
+class CurrentStateSink:
+    """foreachBatch sink for the current-state stream: each micro-batch carries the ids
+    whose winning row changed in it (update mode of the streaming aggregation) and is
+    written once under its batch id. ``current`` merges the batches since the last
+    version of the table into a new version."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark, self.out = spark, out_dir
+        self.spark, self.changes, self.versions = spark, f"{out_dir}/changes", f"{out_dir}/versions"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.out}/changes/b{batch_id:09d}"
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
-            return
-        batch.write.mode("overwrite").parquet(path)
+        write_once(self.spark, f"{self.changes}/b{batch_id:09d}", lambda: batch)
 
     def current(self) -> DataFrame:
-        """The current-state table: the latest change per id, deletes left out."""
-        batches = _committed(self.spark, f"{self.out}/changes")
-        log = self.spark.read.parquet(*[f"{self.out}/changes/{b}" for b in batches]).drop("_rank")
-        st = winners(log, ["_id"])
-        return st.where(F.col("_rank") != STATUS_RANK["D"]).select(
+        """The current-state table: the winning row per id, deletes left out."""
+        old = _batches(self.spark, self.versions)[-1:]
+        new = [b for b in _batches(self.spark, self.changes) if not old or b > old[0]]
+        if new:
+            rows = _read(self.spark, self.changes, new)
+            if old:
+                rows = rows.unionByName(_read(self.spark, self.versions, old))
+            table = write_once(self.spark, f"{self.versions}/{new[-1]}", lambda: winners(rows.drop("_rank"), ["_id"]))
+        elif old:
+            table = _read(self.spark, self.versions, old)
+        else:
+            none = self.spark.createDataFrame([], SCHEMAS["price_paid_raw"])
+            table = winners(none.withColumn("_id", sale_id()), ["_id"])
+        return table.where(F.col("_rank") != STATUS_RANK["D"]).select(
             F.col("_id").alias("transaction_id"), half_even_bigint(F.col("price")).alias("price"),
             *[F.col(c) for c in CURRENT_COLUMNS[2:]])
 
 
-def stream_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_state_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Consume sale rows as a stream and keep the current state of every sale.
 
     The winning row per id is a streaming aggregation: its state lives in the
     checkpointed state store, partitioned by id, so each micro-batch costs in
-    proportion to its own rows, not to the table. Changed winners are appended to a
-    change log, which is read back as the current-state table."""
-    run = new_run_dir(spark, "stream_current_state")
-    sink = ChangeLogSink(spark, f"{run}/table")
+    proportion to its own rows, not to the table. With the ``run_dir`` of an earlier
+    call the stream goes on where that one ended."""
+    run = run_dir or new_run_dir(spark, "stream_current_state")
+    sink = CurrentStateSink(spark, f"{run}/table")
     rows = _stream(spark, data_dir, "price_paid_raw").withColumn("_id", sale_id())
     q = (winners(rows, ["_id"]).writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
@@ -82,38 +95,45 @@ def stream_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 class MonthlyCountsSink:
     """foreachBatch sink over the complete per-month aggregate: keeps the latest totals
-    and appends each month once to the closed-month log when it closes."""
+    and appends each month once to the closed-month log when it closes.
+
+    The closed months of a batch are written before its totals; a batch repeated after
+    a stop writes whichever of the two is missing."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark, self.out = spark, out_dir
+        self.spark, self.totals, self.closed = spark, f"{out_dir}/totals", f"{out_dir}/closed"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        totals = f"{self.out}/totals/b{batch_id:09d}"
-        if path_exists(self.spark, f"{totals}/_SUCCESS"):
-            return
-        batch.write.parquet(totals)
+        name = f"b{batch_id:09d}"
+        write_once(self.spark, f"{self.closed}/{name}", lambda: self._closing(batch))
+        write_once(self.spark, f"{self.totals}/{name}", lambda: batch)
+
+    def _closing(self, batch: DataFrame) -> DataFrame:
+        """Months past their allowance at the latest load so far, and not closed before."""
         seen = batch.agg(F.max("last_load")).first()[0]
-        closed_dirs = _committed(self.spark, f"{self.out}/closed")
-        done = (self.spark.read.parquet(*[f"{self.out}/closed/{d}" for d in closed_dirs]).select("month")
-                if closed_dirs else self.spark.createDataFrame([], "month string"))
-        if seen is not None:
-            closing = batch.where(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), LATENESS_MONTHS)
-                                  <= F.lit(seen).cast("date"))
-            closing.join(done, "month", "left_anti").select("month", "sales", "too_late") \
-                .write.parquet(f"{self.out}/closed/b{batch_id:09d}")
+        ends = F.add_months(F.to_date(F.concat("month", F.lit("-01"))), LATENESS_MONTHS)
+        closing = batch.where(ends <= F.lit(seen).cast("date")).select("month", "sales", "too_late")
+        before = _batches(self.spark, self.closed)
+        return closing.join(_read(self.spark, self.closed, before), "month", "left_anti") if before else closing
 
     def latest(self) -> DataFrame:
-        v = _committed(self.spark, f"{self.out}/totals")[-1]
-        return self.spark.read.parquet(f"{self.out}/totals/{v}").select("month", "sales", "too_late")
+        last = _batches(self.spark, self.totals)[-1:]
+        if not last:
+            return self.spark.createDataFrame([], "month string, sales bigint, too_late bigint")
+        return _read(self.spark, self.totals, last).select("month", "sales", "too_late")
+
 
+def stream_monthly_sales_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Count on-time and too-late sales per transfer month from a stream of sale rows.
 
-def stream_monthly_sales_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count on-time and too-late sales per transfer month from a stream of sale rows."""
-    run = new_run_dir(spark, "stream_monthly_counts")
+    Repeated rows are known by a digest, so the state holds no whole rows. With the
+    ``run_dir`` of an earlier call the stream goes on where that one ended."""
+    run = run_dir or new_run_dir(spark, "stream_monthly_counts")
     raw = _stream(spark, data_dir, "price_paid_raw")
-    d = sale_date(F.col("date_of_transfer"))
-    rows = raw.where(status_code() == "A").dropDuplicates(raw.columns).withColumn("_d", d) \
-        .where(F.col("_d").isNotNull())
+    rows = (raw.where(status_code() == "A")
+            .select(sale_date(F.col("date_of_transfer")).alias("_d"), "ingested_at",
+                    F.unhex(row_hash(raw.columns)).alias("_row"))
+            .where(F.col("_d").isNotNull()).dropDuplicates(["_row"]))
     month_start = F.trunc("_d", "month")
     on_time = F.col("ingested_at") < F.add_months(month_start, LATENESS_MONTHS).cast("timestamp")
     agg = rows.groupBy(F.date_format("_d", "yyyy-MM").alias("month")).agg(
@@ -126,10 +146,11 @@ def stream_monthly_sales_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return sink.latest()
 
 
-def stream_graph_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_graph_triples(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Load saved graph lines as a stream: new distinct triples are appended to the triple
-    table, malformed lines to a quarantine; both restart from their checkpoints."""
-    run = new_run_dir(spark, "stream_graph_triples")
+    table, malformed lines to a quarantine. With the ``run_dir`` of an earlier call both
+    go on where that one ended."""
+    run = run_dir or new_run_dir(spark, "stream_graph_triples")
     lines = _stream(spark, data_dir, "graph_lines").withColumn("kind", N.line_kind(F.col("line")))
     cols = N.parse_columns(F.col("line"))
     triples = lines.where(F.col("kind") == "triple").select(*[cols[c].alias(c) for c in TRIPLE_COLUMNS]) \
