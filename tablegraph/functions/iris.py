@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..ontology import NAMESPACES, RDF
+
 
 def natural_iri(prefix: str, key: Column) -> Column:
     """Subject IRI from a natural key with its braces removed: '{ab-1}' -> prefix + 'ab-1'."""
@@ -22,3 +24,12 @@ def sanitise(value: Column) -> Column:
 def object_iri(cls: str, value: Column) -> Column:
     """'<class IRI>/<sanitised value>', null when the value sanitises to nothing."""
     return F.concat(F.lit(cls + "/"), sanitise(value))
+
+
+def prefixed(iri: Column) -> Column:
+    """The IRI with a known leading namespace as its prefix: '...property#price' -> 'prop:price'."""
+    short = iri
+    for prefix, namespace in {**NAMESPACES, "rdf": RDF}.items():
+        short = F.when(iri.startswith(namespace), F.concat(F.lit(f"{prefix}:"), F.substr(iri, F.lit(len(namespace) + 1)))) \
+            .otherwise(short)
+    return short

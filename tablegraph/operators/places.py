@@ -12,16 +12,23 @@ from pyspark.sql import functions as F
 
 from ..functions.places import clean_location
 
-def _joined_match(df: DataFrame, cleaned: Column, place_names: DataFrame, out: str, longest: bool) -> DataFrame:
+
+def contained_entries(names: DataFrame, place_names: DataFrame) -> DataFrame:
+    """(_clean, entry, position) for every dictionary entry inside each lower-case name
+    of ``names`` (column _clean, distinct)."""
     entries = (place_names.where(F.col("name").isNotNull() & (F.length("name") > 0))
                .select(F.lower("name").alias("entry"), "position"))
     lengths = entries.select(F.length("entry").alias("n")).distinct()
-    names = df.select(F.lower(cleaned).alias("_clean")).where(F.col("_clean").isNotNull()).distinct()
     # substrings of each distinct name, only of lengths some entry has
     cuts = (names.join(F.broadcast(lengths), F.length("_clean") >= F.col("n"))
             .select("_clean", "n", F.explode(F.sequence(F.lit(1), F.length("_clean") - F.col("n") + 1)).alias("at"))
             .select("_clean", F.substring("_clean", F.col("at"), F.col("n")).alias("entry")))
-    hits = cuts.join(entries, "entry").distinct()
+    return cuts.join(entries, "entry").select("_clean", "entry", "position").distinct()
+
+
+def _joined_match(df: DataFrame, cleaned: Column, place_names: DataFrame, out: str, longest: bool) -> DataFrame:
+    names = df.select(F.lower(cleaned).alias("_clean")).where(F.col("_clean").isNotNull()).distinct()
+    hits = contained_entries(names, place_names)
     order = F.struct((-F.length("entry")).alias("len"), F.col("position")) if longest else F.col("position")
     best = hits.groupBy("_clean").agg(F.min_by("entry", order).alias(out))
     return df.withColumn("_clean", F.lower(cleaned)).join(best, "_clean", "left").drop("_clean")

@@ -12,8 +12,9 @@ from ..functions.dates import label_year, with_date_label
 from ..functions.iris import natural_iri, sanitise
 from ..operators import triples as TR
 from ..operators.keys import with_surrogate_key
+from ..functions.places import clean_location
+from ..operators.places import contained_entries, match_places
 from ..operators.places import location_gate as gate_rows
-from ..operators.places import match_places
 from ..session import new_run_dir
 from .common import Inputs, write_parquet
 from .ingest import tidy_table, written_tidy_tables
@@ -89,6 +90,27 @@ def location_longest_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_places(longest, "location_name", i.place_names, out="first_match")
 
 
+def place_dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dictionary entry: sales it matches, sales that contain it but go to an earlier
+    entry, and the first earlier entry inside its own name, which takes all its matches."""
+    places = Inputs(spark, data_dir).place_names
+    names = (tidy_table(spark, data_dir, "price_paid")
+             .groupBy(F.lower(clean_location(F.col("location_name"))).alias("_clean")).agg(F.count(F.lit(1)).alias("rows")))
+    hits = contained_entries(names.select("_clean"), places)
+    first = hits.groupBy("_clean").agg(F.min("position").alias("first"))
+    won = F.col("position") == F.col("first")
+    sales = hits.join(first, "_clean").join(names, "_clean").groupBy("position").agg(
+        F.sum(F.when(won, F.col("rows"))).alias("matched_rows"), F.sum(F.when(~won, F.col("rows"))).alias("lost_rows"))
+
+    entries = places.select("position", "name", F.lower("name").alias("_clean"))
+    inside = contained_entries(entries.select("_clean").distinct(), places).select("_clean", F.col("position").alias("earlier"))
+    shadows = (entries.join(inside, "_clean").where("earlier < position").groupBy("position").agg(F.min("earlier").alias("earlier"))
+               .join(places.select(F.col("position").alias("earlier"), F.col("name").alias("shadowed_by")), "earlier"))
+    return places.join(sales, "position", "left").join(shadows, "position", "left").select(
+        "position", "name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("matched_rows", "lost_rows")],
+        "shadowed_by")
+
+
 def sanitise_object_iri(spark: SparkSession, data_dir: str) -> DataFrame:
     """IRI-safe local name and location IRI of each distinct matched place."""
     values = location_gate(spark, data_dir).select(F.col("location_name").alias("value")).distinct()

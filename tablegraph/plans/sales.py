@@ -58,7 +58,7 @@ WITH r AS (
          CASE upper(trim(record_status)) WHEN 'A' THEN 1 WHEN 'C' THEN 2 WHEN 'D' THEN 3 END AS rk
   FROM price_paid_raw WHERE upper(trim(record_status)) IN ('A', 'C', 'D')),
 w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, rk DESC, ingest_file DESC,
-    transaction_id DESC NULLS LAST, price DESC NULLS LAST, date_of_transfer DESC NULLS LAST, postcode DESC NULLS LAST,
+    price DESC NULLS LAST, date_of_transfer DESC NULLS LAST, postcode DESC NULLS LAST,
     property_type DESC NULLS LAST, old_new DESC NULLS LAST, duration DESC NULLS LAST, paon DESC NULLS LAST,
     saon DESC NULLS LAST, street DESC NULLS LAST, locality DESC NULLS LAST, town_city DESC NULLS LAST,
     district DESC NULLS LAST, county DESC NULLS LAST, ppd_category DESC NULLS LAST,
@@ -125,7 +125,7 @@ def town(c=None):
     return F.trim(F.regexp_replace(t, r"^CITY OF ", ""))
 
 
-def _status_rank():
+def status_rank():
     rank = F.lit(None).cast("int")
     for code, r in STATUS_RANK.items():
         rank = F.when(status_code() == code, F.lit(r)).otherwise(rank)
@@ -135,11 +135,12 @@ def _status_rank():
 def winners(raw: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``: the winning row among rows with status A, C or D: latest ingested_at,
     then D over C over A, then the greater ingest_file, then (so that a rerun always
-    picks the same row) the greater remaining values in column order. One partial
-    aggregation."""
-    rows = raw.where(status_code().isin(*STATUS_RANK)).withColumn("_rank", _status_rank())
+    picks the same row) the greater remaining values in column order; how the id is
+    spelt comes last. One partial aggregation."""
+    rows = raw.where(status_code().isin(*STATUS_RANK)).withColumn("_rank", status_rank())
     first = ["ingested_at", "_rank", "ingest_file"]
-    order = F.struct(*first, *[c for c in raw.columns if c not in keys and c not in first])
+    rest = [c for c in raw.columns if c not in keys and c not in first]
+    order = F.struct(*first, *sorted(rest, key=lambda c: c == "transaction_id"))
     values = [F.col("_w")[c].alias(c) for c in [*(c for c in raw.columns if c not in keys), "_rank"]]
     return rows.groupBy(*keys).agg(F.max(order).alias("_w")).select(*keys, *values)
 
@@ -369,6 +370,14 @@ def unemployment_vs_sales_by_year(spark: SparkSession, data_dir: str) -> DataFra
     return sales.join(rates, "year", "left").select("year", "sales", "avg_price", "unemployment_rate")
 
 
+def dwellings_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net additional dwellings per dictionary location and year."""
+    rows = match_places(tidy_table(spark, data_dir, "additional_dwellings"), "location_name",
+                        Inputs(spark, data_dir).place_names, out="location")
+    return rows.where(F.col("location").isNotNull()).groupBy("location", F.col("date").cast("int").alias("year")).agg(
+        F.sum("additional_dwellings").alias("additional_dwellings"))
+
+
 def dwellings_vs_sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sales per dictionary location next to net additional dwellings."""
     places = Inputs(spark, data_dir).place_names
@@ -377,10 +386,7 @@ def dwellings_vs_sales_by_location(spark: SparkSession, data_dir: str) -> DataFr
     sales = kept.where(F.col("price").isNotNull() & d.isNotNull()).groupBy(
         F.col("location_name").alias("location"), F.substring(d, 1, 4).cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("sales"), F.avg("price").alias("avg_price"))
-    dw = match_places(tidy_table(spark, data_dir, "additional_dwellings"), "location_name", places, out="location")
-    dw = dw.where(F.col("location").isNotNull()).groupBy("location", F.col("date").cast("int").alias("year")).agg(
-        F.sum("additional_dwellings").alias("additional_dwellings"))
-    return sales.join(dw, ["location", "year"]).select("location", "year", "sales", "avg_price",
+    return sales.join(dwellings_by_location(spark, data_dir), ["location", "year"]).select("location", "year", "sales", "avg_price",
                                                        "additional_dwellings")
 
 
