@@ -131,10 +131,11 @@ def _slot_condition(i: int | None, role: str, fail: Column) -> Column:
     return cond
 
 
-def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str = "prefix") -> DataFrame:
+def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str = "prefix",
+             carry: tuple[str, ...] = ()) -> DataFrame:
     """Per tidy row: row_key, s, mapped (bool), the first failure (field, value, reason)
     and ``slots``: ids of the triples the row emits under the emission mode (see
-    :func:`explode_triples`, which turns them into triples)."""
+    :func:`explode_triples`, which turns them into triples). ``carry`` columns pass unchanged."""
     if mode not in ("prefix", "atomic"):
         raise ValueError(f"unknown emission mode {mode!r}")
     missing = [f.column for f in mapping.fields if f.column not in df.columns]
@@ -165,7 +166,7 @@ def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str
         ids = F.when(ok, ids).otherwise(F.array().cast("array<int>"))
     keep = [c for c in staged.columns if c == "s" or c.startswith(("_o", "_k", "_n"))]
     return staged.select(
-        "row_key", *keep, ok.alias("mapped"),
+        "row_key", *carry, *keep, ok.alias("mapped"),
         F.when(fail == -1, F.lit(mapping.key_column)).otherwise(F.get(field_names, fail)).alias("fail_field"),
         F.when(fail == -1, F.lit(None).cast("string")).otherwise(pick("_v")).alias("fail_value"),
         F.when(fail == -1, F.lit("missing_key")).otherwise(pick("_r")).alias("fail_reason"),
@@ -173,7 +174,8 @@ def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str
     ).withMetadata("slots", {"tablegraph_source": mapping.source})
 
 
-def explode_triples(mapped: DataFrame, mapping: O.EntityMapping | None = None) -> DataFrame:
+def explode_triples(mapped: DataFrame, mapping: O.EntityMapping | None = None,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per emitted triple (duplicates kept): every slot of the row becomes a
     triple struct when the row emits it (null otherwise), and the non-null ones are
     exploded. Each staged column is read by a fixed, small number of slots."""
@@ -185,8 +187,8 @@ def explode_triples(mapped: DataFrame, mapping: O.EntityMapping | None = None) -
                         dt.cast("string").alias("o_datatype")))
         for k, (_, _, s, p, o, kind, dt) in enumerate(_slots(mapping))
     ]
-    e = mapped.select(F.explode(F.array(*structs)).alias("_t")).where(F.col("_t").isNotNull())
-    return e.select(*[F.col("_t." + c).alias(c) for c in TRIPLE_COLUMNS])
+    e = mapped.select(*carry, F.explode(F.array(*structs)).alias("_t")).where(F.col("_t").isNotNull())
+    return e.select(*carry, *[F.col("_t." + c).alias(c) for c in TRIPLE_COLUMNS])
 
 
 def rejects(mapped: DataFrame, source: str) -> DataFrame:

@@ -47,16 +47,16 @@ TIDY_FROM_RAW = [
 TIDY_TYPES = {c: ("bigint" if c == "price" else "string") for c, _ in TIDY_FROM_RAW}
 
 
-def tidy_price_paid(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def tidy_price_paid(raw: DataFrame, observation: Observation | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rename, null NA tokens, lower-case text, cast price half-even; drop rows
-    without a location or date. Repeated rows stay."""
+    without a location or date. Repeated rows stay, and so do the ``carry`` columns, unchanged."""
     missing = [src for _, src in TIDY_FROM_RAW if src not in raw.columns]
     if missing:
         raise ValueError(f"price_paid_raw lacks mapped columns: {missing}")
     cols = [half_even_bigint(F.col(src)).alias(dst) if dst == "price" else clean_text(F.col(src)).alias(dst)
             for dst, src in TIDY_FROM_RAW]
     # pre-cast text of the typed column, for cast-failure checks (pruned when unused)
-    df = raw.select(*cols, null_if_na(F.col("price")).alias("price__text"))
+    df = raw.select(*cols, null_if_na(F.col("price")).alias("price__text"), *carry)
     if observation is not None:
         df = df.observe(
             observation,
