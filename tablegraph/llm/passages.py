@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from .common import Scratch, map_batches, text_bytes
+from .common import Scratch, map_batches, slices, text_bytes
 from .components import components
 
 PARAGRAPH = ("doc_id bigint, row bigint, line int, n_words int, digest binary, bands array<bigint>, shingles binary")
@@ -55,8 +59,68 @@ class Banding:
         return keys.view(np.int64)
 
 
+def joining_pairs(roots: np.ndarray, sets: list[np.ndarray], first: int, across: bool,
+                  similarity: float) -> Iterator[tuple[int, int]]:
+    """Index pairs of similar sets that join two groups; ``roots`` are the groups so far.
+
+    Each of the ``first`` sets is compared with all sets after it, or with ``across``
+    only with those from position ``first`` on.
+    """
+    roots, sizes = roots.copy(), np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(values), dtype=bool)
+    for i in range(first):
+        begin = first if across else i + 1
+        others = np.flatnonzero(roots[begin:] != roots[i])
+        if not len(others):
+            continue
+        marked[codes[starts[i]:ends[i]]] = True
+        both = np.add.reduceat(marked[codes[starts[begin]:]], starts[begin:] - starts[begin], dtype=np.int64)[others]
+        marked[codes[starts[i]:ends[i]]] = False
+        others += begin
+        for j in others[both / (sizes[i] + sizes[others] - both) >= similarity].tolist():
+            if roots[i] != roots[j]:
+                yield i, j
+                roots[roots == roots[j]] = roots[i]
+
+
+def _rest(grouped: DataFrame, sets: DataFrame, similarity: float, block: int) -> DataFrame:
+    """(a, b): links between the groups that a bucket of ``grouped`` (node, band, root) still holds."""
+    # the turns have compared both paragraphs of a bucket of two
+    main = grouped.groupBy("band", "root").count().groupBy("band").agg(
+        F.sum("count").alias("n"), F.max(F.struct("count", "root")).alias("main")).where("n > 2 and main.count < n")
+    # blocks of the largest group are numbered after the others
+    large, is_main = F.col("n") > block, F.col("root") == F.col("main.root")
+    rest = F.when(large, F.ceil((F.col("n") - F.col("main.count")) / block)).otherwise(1)
+    others = F.when(large, F.ceil(F.col("main.count") / block)).otherwise(0)
+    cells = grouped.join(main, "band").select(
+        "node", "band", "root", (large & is_main).alias("apart"), is_main.alias("is_main"), rest.alias("rest"), others.alias("others"))
+    place = F.xxhash64("node")
+    cells = cells.withColumn("own", F.when(F.col("apart"), F.col("rest") + F.pmod(place, F.greatest("others", F.lit(1))))
+                             .otherwise(F.pmod(place, "rest")))
+    cells = cells.withColumn("other", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.col("rest") - 1 + F.when(F.col("apart"), 0).otherwise(F.col("others")))))
+    cells = cells.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                         F.when(F.col("own") == F.col("other"), F.col("is_main")).otherwise(F.col("own") > F.col("other"))
+                         .alias("second"), "node", "root").join(sets, "node")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for (_, low, high), cell in groupby(rows, itemgetter(0, 1, 2)):
+            _, _, _, second, nodes, roots, shingles = zip(*cell)
+            found = list(joining_pairs(np.array(roots), [np.frombuffer(x, np.uint32) for x in shingles],
+                                       len(nodes) - sum(second), low != high, similarity))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i in side]) for side in zip(*found)], ["a", "b"])
+
+    cells = cells.select("band", "low", "high", "second", "node", "root", "shingles").repartition("band", "low", "high")
+    return cells.sortWithinPartitions("band", "low", "high", "second").mapInArrow(compare, "a bigint, b bigint")
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50,
-                      similarity: float = 0.8, turns: int = 3) -> DataFrame:
+                      similarity: float = 0.8, turns: int = 3, block: int = 1000) -> DataFrame:
     """(doc_id, line, n_words, component_id, n_copies, removed): paragraphs found in several documents.
 
     A paragraph is a line of at least ``min_words`` words; shorter lines, such as
@@ -71,8 +135,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     Equal paragraphs are compared once. In each of ``turns`` turns, a paragraph is
     compared with one other of each of its 12 buckets, chosen by hash, unless they are
-    in one group already. So the work grows with the number of paragraphs and not with
-    the square of a group; a match is lost only if no turn and no band joins its ends.
+    in one group already; this joins most of a large group at a cost that grows with
+    the number of paragraphs. Then all paragraphs of a bucket that are still in
+    different groups are compared, so a match is lost only if no band joins its ends.
+    A bucket of more than ``block`` paragraphs is cut into blocks, and every two blocks
+    are compared by a task of their own; those within its largest group are not.
     """
     scratch = Scratch(docs.sparkSession, "passages")
     banding = Banding()
@@ -125,6 +192,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         links = found_now if links is None else links.union(found_now)
         roots = components(links, scratch)
         grouped = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = components(links.union(scratch.write(_rest(scratch.write(grouped), sets, similarity, block))), scratch)
     groups = same.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = scratch.write(found.select("doc_id", "row", "line", "n_words", "digest").join(groups, "digest").drop("digest"))
     sizes = members.groupBy("root").agg(
