@@ -12,16 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import table_path
-from . import bpe, embeddings, licenses, mixing, passages, quality, resampling, secrets, simhash, web_text
+from . import (alignment, bpe, byte_bpe, embeddings, licenses, mixing, passages, quality, resampling, secrets, simhash,
+               web_text, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
-    """The tokenizer file for training text, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The tokenizer file for training text."""
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +113,38 @@ def token_digest(ids: list[int], text: str) -> tuple[int, str, str]:
 
 def tokens_and_digest(ids: list[int], text: str) -> tuple[int, str, str, list[int]]:
     return *token_digest(ids, text), ids
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a byte-level and a SentencePiece tokenizer cut every document alike.
+
+    ``groups_sha256`` is the digest of the written groups, empty for a text without tokens.
+    """
+    found = alignment.align(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                            tokenizer_file("piece_bpe_32k.model"))
+    n_links = F.size("links").cast("bigint")
+    found = found.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "links",
+                         F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    return alignment.weigh_links(found).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                               "groups_sha256")
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of byte-level tokens, and digests of the packed ids and of the bytes decoded from them, of every document."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.decode(byte_bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    return tokens.select("doc_id", F.expr("cast(octet_length(ids) / 4 as bigint)").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each, with figures of the fit."""
+    vectors = _table(spark, data_dir, "embeddings")
+    fit = whitening.Whitening(vectors.select("vec_id", whitening.whole_numbers(F.col("embedding")).alias("vector")))
+    total = float(fit.variances.sum())
+    explained = F.array(*(F.lit(float(v) / total if total else None).cast("double") for v in fit.variances))
+    rows = fit.whitened.select(F.col("id").alias("vec_id"), fit.deviation(F.col("vector")).alias("deviation"),
+                               F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("bigint").alias("n"), "deviation",
+                       "whitened", F.get(explained, F.col("place")).alias("explained"),
+                       F.lit(fit.identity_error).cast("double").alias("identity_error"))
