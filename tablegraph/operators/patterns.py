@@ -8,10 +8,13 @@ many values never multiplies rows before the final group-by.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import ontology as O
+from .reach import reachable
 
 PROPERTY_CLASS = O.PROP + "Property"
 
@@ -59,11 +62,28 @@ def grouped_price(triples: DataFrame, in_group: Column, value: Column, key: str)
                                       F.try_divide(F.sum("total"), F.sum("numbers")).alias("avg_price"))
 
 
+class OneOrMore(NamedTuple):
+    """In place of a pattern's predicate: a way over one or more triples of it."""
+
+    predicate: str
+
+
 def _is_variable(term: str) -> bool:
     return term.startswith("?")
 
 
-def bgp(triples: DataFrame, patterns: list[tuple[str, str, str]], select: list[str] | None = None) -> DataFrame:
+def _ways(triples: DataFrame, subject: str, predicate: str, object_: str) -> DataFrame:
+    """(s, p, o) for every way over ``predicate``; a fixed end is where the search begins."""
+    links = triples.where((F.col("p") == predicate) & (F.col("o_kind") == "iri"))
+    fixed = [t for t in (subject, object_) if not _is_variable(t)]
+    start = triples.sparkSession.createDataFrame([(fixed[0],)], "node string") if fixed else None
+    backward = bool(fixed) and _is_variable(subject)
+    ways = reachable(links.select("o", "s") if backward else links.select("s", "o"), start)
+    s, o = ("end", "start") if backward else ("start", "end")
+    return ways.select(F.col(s).alias("s"), F.lit(predicate).alias("p"), F.col(o).alias("o"))
+
+
+def bgp(triples: DataFrame, patterns: list[tuple[str, str | OneOrMore, str]], select: list[str] | None = None) -> DataFrame:
     """Solutions of a basic graph pattern as a DataFrame, one column per variable.
 
     Each pattern is (subject, predicate, object); a term starting with '?' is a
@@ -71,6 +91,8 @@ def bgp(triples: DataFrame, patterns: list[tuple[str, str, str]], select: list[s
     without brackets, or a literal's text). Patterns are joined on their shared
     variables with bag semantics, as a pattern query over a graph returns them;
     patterns with no shared variable are rejected rather than cross-joined.
+    A predicate ``OneOrMore(p)`` stands for a way of any length over triples of ``p``
+    between IRIs, and gives each pair of its ends once.
     ``select`` picks and orders the variables, named with or without the '?'
     (default: all, first-seen order)."""
     if not patterns:
@@ -78,6 +100,9 @@ def bgp(triples: DataFrame, patterns: list[tuple[str, str, str]], select: list[s
     frames, seen = [], []
     for pattern in patterns:
         df = triples
+        if isinstance(pattern[1], OneOrMore):
+            pattern = (pattern[0], pattern[1].predicate, pattern[2])
+            df = _ways(triples, *pattern)
         names = {}
         for column, term in zip(("s", "p", "o"), pattern):
             if not _is_variable(term):

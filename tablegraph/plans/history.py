@@ -39,18 +39,26 @@ def address_part(text: Column) -> Column:
     return F.when(tidy != "", tidy)
 
 
-def sale_chains(raw: DataFrame) -> DataFrame:
-    """Current sales of known addresses, each with the sale before it at the same address.
+HOME = ["town", "street", "paon", "saon"]
+
+
+def addressed_sales(raw: DataFrame) -> DataFrame:
+    """Current sales with a price, a date and a known address.
 
     An address is a town, street, house (paon) and flat (saon, which may be missing); the
     same house is often loaded with and without a postcode, so that is not compared."""
     now = winners(raw.withColumn("_id", sale_id()), ["_id"]).where(F.col("_rank") != STATUS_RANK["D"])
     home = {"town": address_part(town(null_if_na(F.col("town_city")))),
             **{c: address_part(null_if_na(F.col(c))) for c in ("street", "paon", "saon")}}
-    sales = now.select(F.col("_id").alias("transaction_id"), sale_date(F.col("date_of_transfer")).alias("sale_date"),
-                       half_even_bigint(F.col("price")).alias("price"), *[v.alias(c) for c, v in home.items()]) \
+    return now.select(F.col("_id").alias("transaction_id"), sale_date(F.col("date_of_transfer")).alias("sale_date"),
+                      half_even_bigint(F.col("price")).alias("price"), *[home[c].alias(c) for c in HOME]) \
         .dropna(subset=["sale_date", "price", "town", "street", "paon"])
-    order = Window.partitionBy(*home).orderBy("sale_date", "transaction_id")
+
+
+def sale_chains(raw: DataFrame) -> DataFrame:
+    """Current sales of known addresses, each with the sale before it at the same address."""
+    sales = addressed_sales(raw)
+    order = Window.partitionBy(*HOME).orderBy("sale_date", "transaction_id")
     before = F.lag("price").over(order)
     return sales.select(
         "transaction_id", "sale_date", "price", F.row_number().over(order).cast("bigint").alias("sale_no"),
