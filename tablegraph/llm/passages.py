@@ -3,61 +3,107 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from .common import Scratch, map_batches, slices, text_bytes
 from .components import components
 
-PARAGRAPH = ("doc_id bigint, row bigint, line int, n_words int, digest binary, bands array<bigint>, shingles binary")
+PARAGRAPH = "doc_id bigint, row bigint, start bigint, n_words bigint, node bigint, bands array<bigint>, shingles binary"
+SHINGLE = 5  # words
+BANDS, ROWS = 5, 2
+REACH = 6  # a paragraph begins at the least hash among so many words on either side
 
 
-def shingle_hashes(words: list[bytes], size: int = 5) -> np.ndarray:
-    """Different hashes of the runs of ``size`` words, sorted; fewer words are one run.
+def mixed(x: np.ndarray, factor: int | np.uint64) -> np.ndarray:
+    x = x * np.uint64(factor)
+    return x ^ x >> np.uint64(29)
 
-    They have 32 bits: among the shingles of two paragraphs of 100 words, two
-    different ones look equal once in 400,000 pairs.
-    """
-    line = b" ".join(words)
-    n = len(words) - size + 1
-    if n <= 1:
-        return np.array([xxh3_64_intdigest(line) >> 32], dtype=np.uint32)
-    ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1) - 1
-    starts = np.r_[0, ends[:-1] + 1]
-    parts = map(line.__getitem__, map(slice, starts[:n].tolist(), ends[size - 1:].tolist()))
-    hashes = np.fromiter(map(xxh3_64_intdigest, parts), dtype=np.uint64, count=n)
-    return np.unique((hashes >> np.uint64(32)).astype(np.uint32))
-
-
-class Banding:
-    """Band keys of a set of hashes: each joins ``rows`` minima under random orders.
-
-    With 12 bands of 3 rows, two paragraphs with a Jaccard similarity of 0.8 share a
-    band with probability 0.9998, and equal ones always do.
+
+class Paragraphs:
+    """Paragraphs of a batch of texts, cut where their own words say so.
+
+    A paragraph begins at a word whose hash, taken with the word before it, is the least
+    among those of the ``REACH`` words on either side. So it has 13 words on average, and
+    a passage that several texts share is cut alike in each, wherever its lines break and
+    whatever stands around it. Paragraphs of fewer than five words, at the ends of a text,
+    are left out. ``starts`` are word numbers in the joined texts, and ``nodes`` equal hashes
+    for equal paragraphs, A-Z in lower case.
     """
 
-    def __init__(self, bands: int = 12, rows: int = 3, seed: int = 11):
-        random = np.random.default_rng(seed)
-        self.factors = random.integers(1, 1 << 63, bands * rows, dtype=np.uint64) | np.uint64(1)
-        self.shape = bands, rows
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        least = np.full(len(self.factors), np.iinfo(np.uint64).max, dtype=np.uint64)
-        for i in range(0, len(hashes), 2048):
-            mixed = (hashes[i:i + 2048, None] + np.uint64(1)) * self.factors
-            least = np.minimum(least, (mixed ^ mixed >> np.uint64(29)).min(axis=0))
-        keys = np.arange(self.shape[0], dtype=np.uint64)
-        for column in least.reshape(self.shape).T:
-            keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(31)
+    def __init__(self, texts: list[bytes]):
+        words = [text.lower().split() for text in texts]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum())
+        first = np.cumsum(sizes) - sizes
+        starts = np.union1d(self.cuts(hashes, sizes), first[sizes > 0])
+        n_words = np.diff(np.r_[starts, len(hashes)])
+        keep = n_words >= SHINGLE
+        self.starts, self.n_words = starts[keep], n_words[keep]
+        self.text = np.searchsorted(first + sizes, self.starts, side="right")
+        self.places = self.starts - first[self.text]
+        inside = self.spread(self.n_words)
+        place = np.arange(len(inside)) - np.repeat(np.cumsum(self.n_words) - self.n_words, self.n_words)
+        self.nodes = self.reduced(np.add, mixed(mixed(hashes[inside] + place.astype(np.uint64), 0x9E3779B97F4A7C15), 0xBF58476D1CE4E5B9), self.n_words)
+        # every run of five words inside a paragraph
+        at = self.spread(self.n_words - SHINGLE + 1)
+        shingles = np.zeros(len(at), np.uint64)
+        for i in range(SHINGLE):
+            shingles = mixed(shingles + hashes[at + i], 0x9E3779B97F4A7C15)
+        self.shingles = shingles
+
+    @staticmethod
+    def cuts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Numbers of the words where a paragraph begins inside a text."""
+        most = np.uint64(np.iinfo(np.uint64).max)
+        # texts stand apart, so that none has a part in the cuts of its neighbours
+        at = np.arange(len(hashes)) + REACH * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+        pairs = np.full(len(hashes) + REACH * (len(sizes) + 1), most)
+        pairs[at[1:]] = mixed(mixed(hashes[:-1], 0xBF58476D1CE4E5B9) + hashes[1:], 0x94D049BB133111EB)
+        pairs[at[(np.cumsum(sizes) - sizes)[sizes > 0]]] = most
+        around = np.lib.stride_tricks.sliding_window_view(np.r_[most, pairs], REACH).min(axis=1)
+        before, after = around[at - REACH + 1], around[at + 2]
+        return np.flatnonzero((pairs[at] < before) & (pairs[at] <= after))
+
+    def spread(self, sizes: np.ndarray) -> np.ndarray:
+        """Word numbers of the first ``sizes`` words of each paragraph."""
+        return np.repeat(self.starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+    @staticmethod
+    def reduced(by: np.ufunc, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return by.reduceat(values, np.cumsum(sizes) - sizes) if len(sizes) else values[:0]
+
+    def bands(self, bands: int = BANDS, rows: int = ROWS, seed: int = 11) -> np.ndarray:
+        """MinHash band keys, one row per paragraph; each joins ``rows`` minima under random orders.
+
+        With 5 bands of 2 rows, two paragraphs with a Jaccard similarity of 0.8 share a band
+        with probability 0.994, and equal ones always do.
+        """
+        factors = np.random.default_rng(seed).integers(1, 1 << 63, (bands, rows), dtype=np.uint64) | np.uint64(1)
+        keys = np.empty((len(self.nodes), bands), np.uint64)
+        for band in range(bands):
+            key = np.uint64(band)
+            for factor in factors[band]:
+                key = mixed(key ^ self.reduced(np.minimum, mixed(self.shingles, factor), self.n_words - SHINGLE + 1), 0x9E3779B97F4A7C15)
+            keys[:, band] = key
         return keys.view(np.int64)
 
+    def shingle_bytes(self) -> pa.Array:
+        """The shingles of each paragraph, as packed numbers of 32 bits."""
+        ends = np.r_[0, np.cumsum(self.n_words - SHINGLE + 1)] * 4
+        packed = (self.shingles >> np.uint64(32)).astype(np.uint32)
+        return pa.Array.from_buffers(pa.binary(), len(self.nodes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])
+
+
+def shingle_set(packed: bytes) -> np.ndarray:
+    return np.unique(np.frombuffer(packed, np.uint32))
+
 
 def joining_pairs(roots: np.ndarray, sets: list[np.ndarray], first: int, across: bool,
                   similarity: float) -> Iterator[tuple[int, int]]:
@@ -110,7 +156,7 @@ def _rest(grouped: DataFrame, sets: DataFrame, similarity: float, block: int) ->
         rows = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         for (_, low, high), cell in groupby(rows, itemgetter(0, 1, 2)):
             _, _, _, second, nodes, roots, shingles = zip(*cell)
-            found = list(joining_pairs(np.array(roots), [np.frombuffer(x, np.uint32) for x in shingles],
+            found = list(joining_pairs(np.array(roots), list(map(shingle_set, shingles)),
                                        len(nodes) - sum(second), low != high, similarity))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i in side]) for side in zip(*found)], ["a", "b"])
@@ -121,57 +167,58 @@ def _rest(grouped: DataFrame, sets: DataFrame, similarity: float, block: int) ->
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50,
                       similarity: float = 0.8, turns: int = 3, block: int = 1000) -> DataFrame:
-    """(doc_id, line, n_words, component_id, n_copies, removed): paragraphs found in several documents.
-
-    A paragraph is a line of at least ``min_words`` words; shorter lines, such as
-    headings and common phrases, are no passages. Two paragraphs match if the
-    Jaccard similarity of their sets of five words in a row, A-Z in lower case, is
-    at least ``similarity``. Groups are joined over matches; ``component_id`` is
-    the smallest doc_id of the group, and all its paragraphs but the first are to
-    be removed. Every row of ``docs`` counts as a document of its own, also if it
-    repeats an id. Paragraphs that recur within one document only are left alone,
-    and documents without a repeated passage have no rows. Null and empty texts
-    have no paragraphs. Other columns are not read.
-
-    Equal paragraphs are compared once. In each of ``turns`` turns, a paragraph is
-    compared with one other of each of its 12 buckets, chosen by hash, unless they are
-    in one group already; this joins most of a large group at a cost that grows with
-    the number of paragraphs. Then all paragraphs of a bucket that are still in
-    different groups are compared, so a match is lost only if no band joins its ends.
-    A bucket of more than ``block`` paragraphs is cut into blocks, and every two blocks
+    """(doc_id, start, n_words, component_id, n_copies, removed): paragraphs of passages found in several documents.
+
+    Texts are cut into short paragraphs at places that their words define (``Paragraphs``); ``start``
+    is the number of words before one. Two paragraphs match if the Jaccard similarity of their sets
+    of five words in a row, A-Z in lower case, is at least ``similarity``. Groups are joined over
+    matches; ``component_id`` is the smallest doc_id of the group, and all its paragraphs but the
+    first are to be removed. A group counts if it lies in several documents.
+
+    A passage is a stretch of such paragraphs with no more than ``min_words`` / 2 other words between
+    two of them. It begins and ends inside a paragraph, so 13 of its words are not seen on average and
+    sometimes twice as many; it is returned if two fifths of ``min_words`` are. Of passages with just
+    50 words, 95 in 100 are found, and nearly all longer ones; phrases of under 20 words are none.
+
+    Every row of ``docs`` counts as a document of its own, also if it repeats an id; of equal
+    paragraphs, the one in the earliest row is the first. Documents without a repeated passage have
+    no rows, and so have null and empty texts and an empty table. Other columns are not read.
+
+    Equal paragraphs are compared once. In each of ``turns`` turns, a paragraph is compared with one
+    other of each of its buckets, chosen by hash, unless they are in one group already; this joins
+    most of a large group at a cost that grows with the number of paragraphs. Then all paragraphs of
+    a bucket that are still in different groups are compared, so a match is lost only if no band joins
+    its ends. A bucket of more than ``block`` paragraphs is cut into blocks, and every two blocks
     are compared by a task of their own; those within its largest group are not.
     """
     scratch = Scratch(docs.sparkSession, "passages")
-    banding = Banding()
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out = []
-        for doc_id, row, text in zip(*(c.to_pylist() for c in batch.columns)):
-            for i, line in enumerate(text.lower().split(b"\n")):
-                words = line.split() if len(line) >= 2 * min_words - 1 else ()
-                if len(words) >= min_words:
-                    hashes = shingle_hashes(words)
-                    out.append((doc_id, row, i, len(words), xxh3_128_digest(b" ".join(words)), banding.keys(hashes),
-                                hashes.tobytes()))
-        kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.binary()
-        columns = list(zip(*out)) or [()] * len(kinds)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)),
-                                          ["doc_id", "row", "line", "n_words", "digest", "bands", "shingles"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = Paragraphs(batch.column(2).to_pylist())
+            keys = found.bands()
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
+            text = pa.array(found.text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(text), batch.column(1).take(text), pa.array(found.places), pa.array(found.n_words),
+                 pa.array(found.nodes.view(np.int64)), bands, found.shingle_bytes()],
+                ["doc_id", "row", "start", "n_words", "node", "bands", "shingles"])
 
     rows = docs.select(docs[id_column].cast("bigint").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                        text_bytes(docs, text_column).alias("text"))
-    found = scratch.write(map_batches(rows, cut, PARAGRAPH).withColumn("node", F.monotonically_increasing_id()))
-    same = found.groupBy("digest").agg(F.min("node").alias("node"))
-    banded = found.join(same.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("band"))
-    # dealt out by band once, for the count and for the join with it
-    banded = banded.repartition("band")
+    found = scratch.write(rows.mapInArrow(cut, PARAGRAPH))
+    # equal paragraphs have equal bands
+    bands = [F.col("bands")[i].alias(f"band{i}") for i in range(BANDS)]
+    banded = found.select("node", *bands).distinct().select("node", F.explode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("band"))
+    banded = banded.repartition("band")  # dealt out by band once, for the count and for the join with it
     shared = banded.groupBy("band").count().where("count > 1").select("band")
     crowded = scratch.write(banded.join(shared, "band"))
-    sets = scratch.write(found.select("node", "shingles").join(crowded.select("node").distinct(), "node", "left_semi"))
+    sets = found.select("node", "shingles").join(crowded.select("node").distinct(), "node", "left_semi")
+    sets = scratch.write(sets.groupBy("node").agg(F.max("shingles").alias("shingles")))
 
     def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
         def jaccard(x: bytes, y: bytes) -> float:
-            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+            x, y = shingle_set(x), shingle_set(y)
             both = len(np.intersect1d(x, y, assume_unique=True))
             return both / (len(x) + len(y) - both)
 
@@ -193,11 +240,22 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         roots = components(links, scratch)
         grouped = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     roots = components(links.union(scratch.write(_rest(scratch.write(grouped), sets, similarity, block))), scratch)
-    groups = same.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-    members = scratch.write(found.select("doc_id", "row", "line", "n_words", "digest").join(groups, "digest").drop("digest"))
-    sizes = members.groupBy("root").agg(
-        F.min("doc_id").alias("component_id"), F.count("*").alias("n_copies"), F.max("row").alias("last"),
-        F.min(F.struct("row", "line")).alias("first")).where("first.row < last")
-    return members.join(sizes, "root").select(
-        "doc_id", "line", "n_words", "component_id", "n_copies",
-        (F.struct("row", "line") != F.col("first")).alias("removed"))
+    return _passages(found, roots, scratch, min_words)
+
+
+def _passages(found: DataFrame, roots: DataFrame, scratch: Scratch, min_words: int) -> DataFrame:
+    """Paragraphs whose group lies in several documents, where enough of them stand together."""
+    copies = found.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.max("row").alias("last"),
+                                       F.min(F.struct("row", "start")).alias("first"))
+    copies = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = copies.groupBy("root").agg(F.min("id").alias("component_id"), F.sum("n").alias("n_copies"),
+                                        F.max("last").alias("last"), F.min("first").alias("first")).where("first.row < last")
+    nodes = scratch.write(copies.select("node", "root").join(groups, "root").select("node", "component_id", "n_copies", "first"))
+    shared = found.select("doc_id", "row", "start", "n_words", "node").join(nodes, "node")
+    in_order = Window.partitionBy("row").orderBy("start")
+    apart = F.col("start") - F.lag(F.col("start") + F.col("n_words")).over(in_order) > min_words / 2
+    shared = shared.withColumn("passage", F.sum(F.coalesce(apart, F.lit(False)).cast("int")).over(
+        in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    seen = F.sum("n_words").over(Window.partitionBy("row", "passage"))
+    return shared.withColumn("seen", seen).where(F.col("seen") >= 0.4 * min_words).select(
+        "doc_id", "start", "n_words", "component_id", "n_copies", (F.struct("row", "start") != F.col("first")).alias("removed"))

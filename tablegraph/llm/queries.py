@@ -36,7 +36,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of 50 words or more that several documents share, at a similarity of 0.8 or more."""
+    """Paragraphs of the passages of 50 words or more that several documents share, at a similarity of 0.8 or more."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"), min_words=50, similarity=0.8)
 
 
