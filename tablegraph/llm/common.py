@@ -77,3 +77,11 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], s
 def text_bytes(df: DataFrame, column: str) -> F.Column:
     """A text column as UTF-8 bytes, null as empty."""
     return F.coalesce(df[column], F.lit("")).cast("binary")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it; case doesn't matter."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WORD, Scratch
+from .common import WORD, Scratch, free_name
 
 GOLDEN = 2654435769  # 2**32 divided by the golden ratio
 
@@ -71,13 +71,14 @@ class Mix:
         self.scratch = Scratch(docs.sparkSession, "mixing")
         self.spark, self.repeats, self.block = docs.sparkSession, repeats, block
         self.docs = None
-        numbered = docs.withColumn("mix_row", F.monotonically_increasing_id())
+        self.row = free_name(docs, "mix_row")
+        numbered = docs.withColumn(self.row, F.monotonically_increasing_id())
         if keep_rows:
             self.columns = docs.columns
             self.docs = numbered = self.scratch.write(numbered)
         text = F.coalesce("text", F.lit(""))
         self.sizes = self.scratch.write(numbered.select(
-            F.col("mix_row").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+            F.col(self.row).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
             F.col("source").cast("string").alias("source"), F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("size"),
             F.xxhash64("doc_id", text).alias("key")))
         sources = self.sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -147,12 +148,13 @@ class Mix:
         Needs ``keep_rows``. A document at the end of its source's share keeps only
         the words that are taken, joined by single spaces.
         """
-        taken = self.schedule().groupBy("row", "turn").agg(F.sum("words").alias("mix_taken"))
-        taken = taken.join(self.sizes.select("row", "size"), "row").select(
-            F.col("row").alias("mix_row"), "mix_taken", F.col("size").alias("mix_size"))
-        words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("mix_taken").cast("int"))
-        text = F.when(F.col("mix_taken") == F.col("mix_size"), F.col("text")).otherwise(F.array_join(words, " "))
-        mixed = self.docs.join(taken, "mix_row").withColumn("text", text)
+        names = [free_name(self.docs, name) for name in ("mix_taken", "mix_size")]
+        n_taken, size = map(F.col, names)
+        taken = self.schedule().groupBy("row", "turn").agg(F.sum("words").alias("taken"))
+        taken = taken.join(self.sizes.select("row", "size"), "row").select("row", "taken", "size").toDF(self.row, *names)
+        words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, n_taken.cast("int"))
+        text = F.when(n_taken == size, F.col("text")).otherwise(F.array_join(words, " "))
+        mixed = self.docs.join(taken, self.row).withColumn("text", text)
         if "n_chars" in self.columns:
             mixed = mixed.withColumn("n_chars", F.length("text").cast(self.docs.schema["n_chars"].dataType))
         return mixed.select(*self.columns)
