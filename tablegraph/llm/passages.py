@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 from .common import Scratch, map_batches, slices, text_bytes
 from .components import components
 
-PARAGRAPH = "doc_id bigint, row bigint, start bigint, n_words bigint, node bigint, bands array<bigint>, shingles binary"
+PARAGRAPH = "doc_id bigint, row bigint, start int, n_words int, node bigint"
 SHINGLE = 5  # words
 BANDS, ROWS = 5, 2
 REACH = 6  # a paragraph begins at the least hash among so many words on either side
@@ -196,24 +196,40 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Paragraphs(batch.column(2).to_pylist())
-            keys = found.bands()
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
             text = pa.array(found.text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(text), batch.column(1).take(text), pa.array(found.places), pa.array(found.n_words),
-                 pa.array(found.nodes.view(np.int64)), bands, found.shingle_bytes()],
-                ["doc_id", "row", "start", "n_words", "node", "bands", "shingles"])
+                [batch.column(0).take(text), batch.column(1).take(text), pa.array(found.places.astype(np.int32)),
+                 pa.array(found.n_words.astype(np.int32)), pa.array(found.nodes.view(np.int64))],
+                ["doc_id", "row", "start", "n_words", "node"])
+
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # equal paragraphs have equal bands, which a task gives once
+        for batch in slices(batches):
+            found = Paragraphs(batch.column(0).to_pylist())
+            nodes, first = np.unique(found.nodes.view(np.int64), return_index=True)
+            new = np.fromiter((node not in sent for node in nodes.tolist()), bool, len(nodes))
+            if len(sent) > 500_000:
+                sent.clear()
+            sent.update(nodes[new].tolist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(nodes[new], BANDS)), pa.array(found.bands()[first[new]].ravel())], ["node", "band"])
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = Paragraphs(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(found.nodes.view(np.int64)), found.shingle_bytes()], ["node", "shingles"])
 
     rows = docs.select(docs[id_column].cast("bigint").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                        text_bytes(docs, text_column).alias("text"))
-    found = scratch.write(rows.mapInArrow(cut, PARAGRAPH))
-    # equal paragraphs have equal bands
-    bands = [F.col("bands")[i].alias(f"band{i}") for i in range(BANDS)]
-    banded = found.select("node", *bands).distinct().select("node", F.explode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("band"))
-    banded = banded.repartition("band")  # dealt out by band once, for the count and for the join with it
-    shared = banded.groupBy("band").count().where("count > 1").select("band")
-    crowded = scratch.write(banded.join(shared, "band"))
-    sets = found.select("node", "shingles").join(crowded.select("node").distinct(), "node", "left_semi")
+    found = scratch.write(rows.mapInArrow(cut, PARAGRAPH), compression="zstd")
+    # the texts are cut again rather than written with their bands, which are larger
+    banded, bucket = rows.select("text").mapInArrow(buckets, "node bigint, band bigint"), Window.partitionBy("band")
+    crowded = banded.withColumns({"least": F.min("node").over(bucket), "most": F.max("node").over(bucket)})
+    crowded = crowded.where("least < most").select("node", "band").distinct()
+    crowded = scratch.write(crowded)
+    # few paragraphs are near another without being equal; only they are cut again for their words
+    sets = rows.select("text").mapInArrow(shingles, "node bigint, shingles binary")
+    sets = sets.join(crowded.select("node").distinct(), "node", "left_semi")
     sets = scratch.write(sets.groupBy("node").agg(F.max("shingles").alias("shingles")))
 
     def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -245,17 +261,20 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 def _passages(found: DataFrame, roots: DataFrame, scratch: Scratch, min_words: int) -> DataFrame:
     """Paragraphs whose group lies in several documents, where enough of them stand together."""
-    copies = found.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.max("row").alias("last"),
-                                       F.min(F.struct("row", "start")).alias("first"))
-    copies = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    copies = found.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.min("row").alias("first"), F.max("row").alias("last"))
+    roots = roots.union(roots.select("root", "root")).distinct()  # the smallest node of a group belongs to it
+    copies = copies.join(roots, "node", "left").where("first < last or root is not null").withColumn("root", F.coalesce("root", "node"))
+    copies = scratch.write(copies)
     groups = copies.groupBy("root").agg(F.min("id").alias("component_id"), F.sum("n").alias("n_copies"),
-                                        F.max("last").alias("last"), F.min("first").alias("first")).where("first.row < last")
-    nodes = scratch.write(copies.select("node", "root").join(groups, "root").select("node", "component_id", "n_copies", "first"))
-    shared = found.select("doc_id", "row", "start", "n_words", "node").join(nodes, "node")
+                                        F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
+    nodes = copies.select("node", "root").join(groups.drop("last"), "root")
+    shared = found.select("doc_id", "row", "start", "n_words", "node").join(nodes, "node").drop("node")
     in_order = Window.partitionBy("row").orderBy("start")
     apart = F.col("start") - F.lag(F.col("start") + F.col("n_words")).over(in_order) > min_words / 2
     shared = shared.withColumn("passage", F.sum(F.coalesce(apart, F.lit(False)).cast("int")).over(
         in_order.rowsBetween(Window.unboundedPreceding, 0)))
     seen = F.sum("n_words").over(Window.partitionBy("row", "passage"))
+    earlier = F.lag("start").over(Window.partitionBy("row", "root").orderBy("start")).isNotNull()
+    shared = shared.withColumn("removed", (F.col("row") > F.col("first")) | earlier)
     return shared.withColumn("seen", seen).where(F.col("seen") >= 0.4 * min_words).select(
-        "doc_id", "start", "n_words", "component_id", "n_copies", (F.struct("row", "start") != F.col("first")).alias("removed"))
+        "doc_id", "start", "n_words", "component_id", "n_copies", "removed")
