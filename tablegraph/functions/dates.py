@@ -48,7 +48,7 @@ def parse_form(s: Column, form: str) -> Column:
         return F.when(ok, s.try_cast("double").try_cast("bigint").cast("string"))
     if form == O.ACADEMIC_YEAR:
         # the start year: first four characters, '201516' -> '2015'
-        return F.substring(s, 1, 4).try_cast("int").cast("string")
+        return F.when(s.rlike(r"^\d{4}"), F.substring(s, 1, 4).try_cast("int").cast("string"))
     if form == O.DD_MMM_YY:
         parts = F.split(s, " ")
         yy = F.get(parts, 2).try_cast("int")

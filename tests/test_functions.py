@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tablegraph import ontology as O
-from tablegraph.functions.dates import parse_date, sale_date
+from tablegraph.functions.dates import parse_date, parse_form, sale_date
 from tablegraph.functions.numbers import half_even_bigint
 from tablegraph.functions.nulls import clean_text
 from tablegraph.operators.places import _joined_match, match_places
@@ -140,3 +140,8 @@ def test_prices_and_links_at_the_edges(spark):
     row = spark.range(1).select(half_even_bigint(F.lit("1.4999999")).alias("price"), F.regexp_extract(
         F.lit('<a data-href="no" href="yes">'), HREF, 1).alias("link")).first()
     assert (row.price, row.link) == (1, "yes")
+
+
+def test_academic_years_start_with_four_digits(spark):
+    rows = spark.createDataFrame([("201516",), ("2015/16",), (" 201516",), ("+20151",), (None,)], "s string")
+    assert [r[0] for r in rows.select(parse_form(F.col("s"), O.ACADEMIC_YEAR)).collect()] == ["2015", "2015", None, None, None]
