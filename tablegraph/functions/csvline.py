@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# a comma outside quotes: followed by an even number of quote characters
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# a cell with the comma before it; an unclosed quote runs to the end of the line. Possessive, so
+# that a line of any number of cells takes no stack and is read once
+_CELL = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 
 
 def unquote(cell: Column) -> Column:
@@ -17,4 +18,4 @@ def unquote(cell: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """array<string> of the line's cells (an empty line gives one empty cell)."""
-    return F.transform(F.split(line, _SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1)), unquote)

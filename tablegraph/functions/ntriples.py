@@ -65,12 +65,12 @@ def triple_columns(groups: Column) -> dict[str, Column]:
 
 
 def unescape(c: Column) -> Column:
-    """Resolve \\" \\n \\t and \\\\: escaped backslashes are set aside as U+0000 first, so each
-    escape is read once, then put back as single backslashes."""
-    out = F.replace(c, F.lit("\\\\"), F.lit("\u0000"))
+    """Resolve \\" \\n \\t and \\\\: escaped backslashes are first written as \\b, which no literal
+    holds, so that each escape is read once."""
+    out = F.replace(c, F.lit("\\\\"), F.lit("\\b"))
     for esc, raw in (('\\"', '"'), ("\\n", "\n"), ("\\t", "\t")):
         out = F.replace(out, F.lit(esc), F.lit(raw))
-    return F.replace(out, F.lit("\u0000"), F.lit("\\"))
+    return F.replace(out, F.lit("\\b"), F.lit("\\"))
 
 
 def escape(c: Column) -> Column:

@@ -14,17 +14,3 @@ from pyspark.sql import functions as F
 def clean_location(c: Column) -> Column:
     """Drop one trailing ' ua' (unitary authority) suffix."""
     return F.when(c.endswith(" ua"), c.substr(F.lit(1), F.length(c) - 3)).otherwise(c)
-
-
-def first_contained(name: Column, entries: list[str]) -> Column:
-    """First of ``entries`` (already in priority order) contained in ``name``, case-insensitively.
-
-    Compiled to one ordered CASE chain, which whole-stage code generation keeps in
-    compiled code with the lower-cased name computed once per row."""
-    lowered = F.lower(name)
-    out = None
-    for e in entries:
-        e = e.lower()
-        hit = F.instr(lowered, F.lit(e)) > 0
-        out = F.when(hit, F.lit(e)) if out is None else out.when(hit, F.lit(e))
-    return F.lit(None).cast("string") if out is None else out

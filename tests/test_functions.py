@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tablegraph import ontology as O
+from tablegraph.functions.csvline import csv_cells
 from tablegraph.functions.dates import parse_date, parse_form, sale_date
+from tablegraph.functions.iris import sanitise
+from tablegraph.functions.ntriples import escape, unescape
 from tablegraph.functions.numbers import half_even_bigint
 from tablegraph.functions.nulls import clean_text
 from tablegraph.operators.places import _joined_match, match_places
@@ -145,3 +148,28 @@ def test_prices_and_links_at_the_edges(spark):
 def test_academic_years_start_with_four_digits(spark):
     rows = spark.createDataFrame([("201516",), ("2015/16",), (" 201516",), ("+20151",), (None,)], "s string")
     assert [r[0] for r in rows.select(parse_form(F.col("s"), O.ACADEMIC_YEAR)).collect()] == ["2015", "2015", None, None, None]
+
+
+def test_sheet_line_of_very_many_quoted_cells(spark):
+    cells = [f"{i},000" for i in range(20_000)]
+    line = ",".join(f'"{c}"' for c in cells)
+    assert _one_col(spark, [line]).select(csv_cells(F.col("v")).alias("c")).first().c == cells
+
+
+def test_literals_keep_every_character(spark):
+    texts = ["a\u0000b", "\\b \\n \\", "\\\\t\t\n\"", "\u0000\\\\\u0000", "b\\"]
+    back = _one_col(spark, texts).select("v", unescape(escape(F.col("v"))).alias("u")).collect()
+    assert [r.u for r in back] == texts
+    assert _one_col(spark, [r'\\n\n\\\"\\b']).select(unescape(F.col("v")).alias("u")).first().u == '\\n\n\\"\\b'
+
+
+def test_sheet_cells_with_quotes(spark):
+    lines = {"": [""], ",": ["", ""], 'a,"b,c",d': ["a", "b,c", "d"], '"say ""x, y""",': ['say "x, y"', ""], ' a ,,"",b': [" a ", "", "", "b"]}
+    rows = _one_col(spark, list(lines)).select("v", csv_cells(F.col("v")).alias("c")).collect()
+    assert {r.v: r.c for r in rows} == lines
+
+
+def test_names_that_are_safe_in_an_iri(spark):
+    names = {"st. helens": "st__helens", "7 oaks": "_7_oaks", "ynys môn": "ynys_môn", "a-b_c": "a-b_c", "": None, None: None}
+    rows = _one_col(spark, list(names)).select("v", sanitise(F.col("v")).alias("s")).collect()
+    assert {r.v: r.s for r in rows} == names

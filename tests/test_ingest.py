@@ -188,3 +188,23 @@ def test_bank_rate_table(spark, data_dir):
                 continue
             want.append((date.lower(), _double(cells[ri] if ri < len(cells) else None)))
     assert _got(ingest.tidy_table(spark, data_dir, "boe_rate")) == sorted(want, key=repr)
+
+
+def test_quarter_labels_of_the_mortgage_sheet(spark, data_dir):
+    found = {r.position: r.label for r in ingest.quarter_column_labels(spark, data_dir).collect()}
+    assert sorted(found) == list(range(len(found)))
+    assert all(label == f"{2007 + (2 + 3 * i) // 12}-{(2 + 3 * i) % 12 + 1:02d}" for i, label in found.items())
+
+
+def test_archive_members(spark, data_dir):
+    want = {}
+    for r in Inputs(spark, data_dir).school_archives.select("archive_id", "content").collect():
+        try:
+            with zipfile.ZipFile(io.BytesIO(r.content)) as archive:
+                want[r.archive_id] = sorted(i.filename for i in archive.infolist() if not i.is_dir())
+        except zipfile.BadZipFile:
+            want[r.archive_id] = []
+    found = {key: [] for key in want}
+    for r in ingest.archive_members(spark, data_dir).collect():
+        found[r.archive_id] += [r.member] if r.member is not None else []
+    assert {key: sorted(names) for key, names in found.items()} == want
