@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +54,17 @@ NOTICES = {
                      "Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons "
                      "Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons "
+                     "Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons "
+                        "Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons "
+                        "Attribution-NonCommercial-NoDerivatives 4.0 International License."],
 }
-#: Words of which every notice has one.
-CUE = r"(?i)licen[sc]e|permission is hereby|redistribut"
-WORDS = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+#: Beginnings of words of which every notice has one.
+CUE = r"(?i)licen[sc]e|permission|redistribut"
+CUES = re.compile(CUE[4:])
+WORDS = re.compile(r"[a-z0-9]+(?:\.[a-z0-9]+)*", re.A | re.I)
 
 
 def differences(notice: list[str], block: list[str]) -> tuple[int, int, int]:
@@ -74,77 +84,110 @@ def differences(notice: list[str], block: list[str]) -> tuple[int, int, int]:
     return int(cost[end]), int(start[end]), end
 
 
+class Notice(NamedTuple):
+    license: str
+    words: list[str]
+    cues: dict[str, list[int]]  # places of each cue in the words
+    packer: zstandard.ZstdCompressor  # with the notice as raw dictionary
+
+
+class Hit(NamedTuple):
+    license: str
+    first: int
+    end: int
+    saved: int
+    changed: int
+
+
+def cues_of(words: list[str]) -> dict[str, list[int]]:
+    places: dict[str, list[int]] = {}
+    for i, word in enumerate(words):
+        if cue := CUES.search(word):
+            places.setdefault(cue[0].replace("licence", "license"), []).append(i)
+    return places
+
+
 class Matcher:
-    """Ranks notices by conditional compression and confirms the winner word by word."""
+    """Ranks notices by conditional compression and confirms them word by word.
+
+    A word that a notice has too gives the place where the notice would stand; the words
+    there are its candidate block. Line breaks, comment marks and punctuation are no part
+    of a block, so wrapped and commented notices are like any other.
+    """
 
-    def __init__(self, notices: dict[str, list[str]], level: int = 19):
+    def __init__(self, notices: dict[str, list[str]], most_changed: float = 0.15, level: int = 19):
+        self.most_changed = most_changed
         self.plain = zstandard.ZstdCompressor(level=level, write_content_size=False)
         self.notices = []
         for name, texts in notices.items():
-            for text in texts:
-                prior = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                packer = zstandard.ZstdCompressor(level=level, dict_data=prior, write_content_size=False,
-                                                  write_dict_id=False)
-                self.notices.append((name, WORDS.findall(text.lower()), packer))
+            for words in (WORDS.findall(text.lower()) for text in texts):
+                prior = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                packer = zstandard.ZstdCompressor(level=level, dict_data=prior, write_content_size=False, write_dict_id=False)
+                self.notices.append(Notice(name, words, cues_of(words), packer))
+        self.judged = lru_cache(20_000)(self.judge)  # sites and files repeat their notices
 
-    def match(self, block: str, most_changed: float = 0.15, ranks: int = 4) -> tuple[str, int, int] | None:
-        """(licence, bytes saved, words that differ) of the notice that a block holds, if any.
+    def judge(self, number: int, block: str) -> tuple[int, int, int, int] | None:
+        """(bytes saved, words changed, first, end) if a block holds the notice.
 
-        The notices that save most bytes are compared in detail. Words with digits,
-        such as versions, may not differ.
+        Words with digits, such as versions, may not differ.
         """
-        small = block.lower()
-        data, words = small.encode(errors="replace"), WORDS.findall(small)
-        size = len(self.plain.compress(data))
-        ranked = sorted(((size - len(packer.compress(data)), i) for i, (_, _, packer) in enumerate(self.notices)),
-                        key=lambda x: (-x[0], x[1]))
-        found = []
-        for saved, i in ranked[:ranks]:
-            name, notice, _ = self.notices[i]
-            changed, first, end = differences(notice, words)
-            versions = {w for w in notice if any(c.isdigit() for c in w)}
-            if saved > 0 and changed <= most_changed * len(notice) and versions <= set(words[first:end]):
-                found.append((changed / len(notice), -saved, name, saved, changed))
-        return min(found)[2:] if found else None
+        notice, data = self.notices[number], block.encode()
+        saved = len(self.plain.compress(data)) - len(notice.packer.compress(data))
+        if saved <= 0:
+            return None
+        words = block.split()
+        changed, first, end = differences(notice.words, words)
+        versions = {w for w in notice.words if any(c.isdigit() for c in w)}
+        if changed > self.most_changed * len(notice.words) or not versions <= set(words[first:end]):
+            return None
+        return saved, changed, first, end
+
+    def match(self, words: list[str]) -> list[Hit]:
+        """Every notice in a text; where several fit the same words, the one with the smallest share of changes.
+
+        Among equal shares, the notice that saves most bytes wins.
+        """
+        places, hits = cues_of(words), set()
+        for number, notice in enumerate(self.notices):
+            size, slack = len(notice.words), int(self.most_changed * len(notice.words))
+            starts = {at - own for cue, owns in notice.cues.items() for at in places.get(cue, ()) for own in owns}
+            for start in starts:
+                low = max(0, start - slack)
+                if found := self.judged(number, " ".join(words[low:max(0, start + size + slack)])):
+                    saved, changed, first, end = found
+                    hits.add((changed / size, -saved, low + first, low + end, notice.license, changed))
+        taken, best = bytearray(len(words)), []
+        for _, saved, first, end, name, changed in sorted(hits):
+            if not any(taken[first:end]):
+                taken[first:end] = b"\1" * (end - first)
+                best.append(Hit(name, first, end, -saved, changed))
+        return sorted(best, key=lambda hit: hit.first)
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """(doc_id, line, license, bytes_saved, words_changed): every line that holds a known licence notice.
+    """(doc_id, line, license, bytes_saved, words_changed): every known licence notice, by the line where it begins.
 
-    Lines with a word that every notice has are compressed alone and with each
-    notice as a raw dictionary. The notices that make a line smallest are compared
-    with it word by word, and the closest wins if at most 15 % of its words differ.
-    A very long line is taken in overlapping stretches around those words.
+    Around each word that a notice has too, the words that it would cover are compressed
+    alone and with the notice as a raw dictionary. Each notice that makes them smaller is
+    compared with them word by word, and is found if at most 15 % of its words differ.
+    Of notices that share words of the text, the closest is returned; a text may hold any number
+    of others, over any number of lines.
 
-    Null and empty texts and texts without a notice have no rows; repeated rows have
-    theirs each. Other columns are not read.
+    Null and empty texts and texts without a notice have no rows, and neither has an empty table;
+    repeated rows have theirs each. Other columns are not read.
     """
-    around, cue = 1500, re.compile(CUE[4:], re.I)
     matchers: list[Matcher] = []
 
-    def stretches(line: str):
-        if len(line) <= 2 * around:
-            yield line
-            return
-        end = 0
-        for m in cue.finditer(line):
-            if m.end() > end:
-                end = m.start() + around
-                yield line[max(0, m.start() - around):end]
-
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not matchers:
             matchers.append(Matcher(notices))
         out = []
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            for i, line in enumerate(text.split("\n")):
-                if cue.search(line):
-                    hits = {}
-                    for part in stretches(line):
-                        if hit := matchers[0].match(part):
-                            hits[hit[0]] = min(hit, hits.get(hit[0], hit), key=lambda x: x[2])
-                    out += [(doc_id, i, *hit) for hit in hits.values()]
+            if hits := matchers[0].match([word.lower() for word in WORDS.findall(text)]):
+                starts = [m.start() for m in WORDS.finditer(text)]
+                breaks = [m.start() for m in re.finditer("\n", text)]
+                out += [(doc_id, bisect(breaks, starts[hit.first]), hit.license, hit.saved, hit.changed) for hit in hits]
         kinds = pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32()
         columns = list(zip(*out)) or [()] * len(kinds)
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)),
