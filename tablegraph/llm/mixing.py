@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,11 +56,13 @@ class Mix:
     """A mix of documents in which each source has its target number of words.
 
     A source's documents are shuffled by hash, once for each time they may be
-    used, and laid end to end; the mix takes words from the front up to the
-    target, in blocks of ``block`` words. Point i of the golden-ratio sequence
-    falls into one source's interval of the cumulative targets, and the k-th point
-    of a source gives its k-th block a slot, so every stretch of the schedule is
-    close to the target weights. Blocks for which no point is left come last.
+    used, laid end to end and cut into blocks of equal length. Point i of the golden-ratio
+    sequence falls into one source's interval of the cumulative targets, and the k-th
+    point of a source takes its k-th block, so every stretch of the schedule is close to the
+    target weights, and so is the whole: each source comes within a few blocks of its target.
+
+    A block has at most ``block`` words, and fewer if the schedule would have under
+    ``least_slots`` slots, so that small tables are mixed as evenly as large ones.
 
     Null and empty texts have size 0 and are never taken; documents without a
     source form one source. Rows that are repeated are documents of their own.
@@ -67,9 +71,9 @@ class Mix:
     """
 
     def __init__(self, docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2,
-                 block: int = 1024, keep_rows: bool = False):
+                 block: int = 1024, least_slots: int = 65536, keep_rows: bool = False):
         self.scratch = Scratch(docs.sparkSession, "mixing")
-        self.spark, self.repeats, self.block = docs.sparkSession, repeats, block
+        self.spark, self.repeats = docs.sparkSession, repeats
         self.docs = None
         self.row = free_name(docs, "mix_row")
         numbered = docs.withColumn(self.row, F.monotonically_increasing_id())
@@ -86,14 +90,19 @@ class Mix:
         ends = F.sum("target").over(Window.orderBy(F.col("source").asc_nulls_last()))
         self.sources = self.scratch.write(
             targets.withColumn("end", ends).withColumn("start", F.col("end") - F.col("target"))
-            .withColumn("words", F.least(F.round("target").cast("bigint"), F.col("source_size") * repeats))
             .withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
+        self.total = self.sources.agg(F.sum("target")).first()[0] or 0.0
+        self.block = min(block, max(1, int(self.total / least_slots)))
+        self.slots = self.scratch.write(self.schedule_slots())
 
     def pieces(self) -> DataFrame:
         """(row, source number, turn, block, first, words): which words of a document a block takes."""
         rows = self.sizes.where("size > 0")
         parts = max(1, rows.count() // 5000)
-        number = self.sources.select("source", "source_size", "words", "number")
+        # a source gives as many blocks as the schedule has slots for it
+        given = self.slots.groupBy("number").agg((F.count("*") * self.block).alias("words"))
+        number = self.sources.join(given, "number").select(
+            "source", "source_size", F.least("words", F.col("source_size") * self.repeats).alias("words"), "number")
         rows = rows.join(number, rows["source"].eqNullSafe(number["source"])).where("words > 0").select(
             "row", "size", "key", "source_size", "words", "number",
             F.explode(F.sequence(F.lit(0), F.lit(self.repeats - 1))).alias("turn"))
@@ -110,13 +119,11 @@ class Mix:
         return rows.select("row", "number", "turn", "block", (first - F.col("start")).alias("first"),
                            (F.least("end", (F.col("block") + 1) * self.block) - first).alias("words"))
 
-    def slots(self) -> DataFrame:
+    def schedule_slots(self) -> DataFrame:
         """(number, block, slot): the place of each source's k-th block in the schedule."""
-        total, blocks = self.sources.agg(
-            F.sum("target"), F.sum(F.ceil(F.col("words") / self.block))).first()
-        cells = 1024
-        points = self.spark.range(blocks or 0).select(
-            F.col("id").alias("slot"), (F.col("id") % 2 ** 31 * GOLDEN % 2 ** 32 / 2.0 ** 32 * (total or 0)).alias("point"))
+        cells, total = 1024, self.total
+        points = self.spark.range(ceil(total / self.block)).select(
+            F.col("id").alias("slot"), (F.col("id") % 2 ** 31 * GOLDEN % 2 ** 32 / 2.0 ** 32 * total).alias("point"))
         width = (total or 1.0) / cells
         spans = self.sources.where("target > 0").select("number", "start", "end", F.explode(F.sequence(
             F.floor(F.col("start") / width), F.floor(F.col("end") / width))).alias("cell"))
@@ -126,11 +133,8 @@ class Mix:
         return running_sum(points, ["number"], "part", ["slot"], F.lit(1)).withColumnRenamed("before", "block")
 
     def schedule(self) -> DataFrame:
-        """(slot, row, turn, first, words): the mix, in order of ``slot``.
-
-        ``slot`` is null for the blocks that come last.
-        """
-        return self.pieces().join(self.slots(), ["number", "block"], "left").select(
+        """(slot, row, turn, first, words): the mix, in order of ``slot``."""
+        return self.pieces().join(self.slots, ["number", "block"]).select(
             "slot", "row", "turn", "first", "words")
 
     def totals(self) -> DataFrame:
