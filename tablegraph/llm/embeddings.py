@@ -68,8 +68,9 @@ def _unit_rows(values: pa.Array) -> list[np.ndarray | None]:
     found = []
     for x in values:
         x = None if not x.is_valid or not len(x.values) or x.values.null_count else np.asarray(x.values, dtype=np.float64)
-        norm = 0.0 if x is None or not np.isfinite(x).all() else np.linalg.norm(x / max(np.abs(x).max(), 1e-300))
-        found.append(x / np.abs(x).max() / norm if norm else None)
+        # by its largest component first, so that squares neither vanish nor overflow
+        top = 0.0 if x is None or not np.isfinite(x).all() else np.abs(x).max()
+        found.append(x / top / np.linalg.norm(x / top) if top else None)
     return found
 
 
