@@ -177,11 +177,10 @@ def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load month: rows, unparsed transfer dates, rows 6+ months late, greatest lag."""
-    raw = Inputs(spark, data_dir).price_paid_raw
-    d = sale_date(F.col("date_of_transfer"))
-    lag = (F.year("ingested_at") * 12 + F.month("ingested_at")) - (F.year(d) * 12 + F.month(d))
+    raw = Inputs(spark, data_dir).price_paid_raw.withColumn("date", sale_date(F.col("date_of_transfer")))
+    lag = (F.year("ingested_at") * 12 + F.month("ingested_at")) - (F.year("date") * 12 + F.month("date"))
     return raw.groupBy(F.date_format("ingested_at", "yyyy-MM").alias("load_month")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(d.isNull()).alias("unparsed"),
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("date").isNull()).alias("unparsed"),
         F.count_if(lag >= 6).alias("late"), F.max(lag).cast("int").alias("max_lag_months"))
 
 

@@ -173,3 +173,13 @@ def test_names_that_are_safe_in_an_iri(spark):
     names = {"st. helens": "st__helens", "7 oaks": "_7_oaks", "ynys môn": "ynys_môn", "a-b_c": "a-b_c", "": None, None: None}
     rows = _one_col(spark, list(names)).select("v", sanitise(F.col("v")).alias("s")).collect()
     assert {r.v: r.s for r in rows} == names
+
+
+def test_dates_read_their_text_once(spark):
+    """Each mention of the column in the expression is one more evaluation for every row."""
+    for date in (sale_date(F.col("sold")), parse_form(F.col("sold"), O.YYYY_M_D)):
+        assert str(date).count("sold") == 1
+    texts = ["2019-2-5", " 2019-02-05 00:00\n", "0000-01-01", "2019-02-30", "2019-2-5 01:00", "12019-2-5", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, sold string")
+    found = df.select("i", sale_date(F.col("sold")).cast("string").alias("d")).orderBy("i").collect()
+    assert [r.d for r in found] == ["2019-02-05", "2019-02-05", None, None, None, None, None]
