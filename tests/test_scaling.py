@@ -30,3 +30,15 @@ def test_triples_of_one_row_are_not_compared(spark, data_dir):
     assert mapped.where("alone").count() == mapped.groupBy("s").count().where("count = 1 and s is not null").count()
     own = O.MAPPINGS["price_paid"]
     assert rows_of(TR.distinct_triples(mapped, own)) == rows_of(TR.explode_triples(mapped, own).distinct())
+
+
+def test_saved_lines_are_compressed(spark, tmp_path):
+    sale = O.MAPPINGS["price_paid"].subject_prefix + "a"
+    rows = [(sale, "p", "1", "literal", O.XSD_STRING, "price_paid"), ("t", "p", "2", "iri", None, "price_paid"),
+            ("c", "p", "3", "iri", None, "schema")]
+    graph.write_lines_by_source(spark.createDataFrame(rows, "s string, p string, o string, o_kind string, o_datatype string, "
+                                                            "source string"), str(tmp_path / "lines"))
+    assert (tmp_path / "lines/_SUCCESS").exists()
+    assert all(f.suffix == ".gz" for f in (tmp_path / "lines").rglob("part-*"))
+    found = {s: spark.read.text(str(tmp_path / f"lines/source={s}")).count() for s in ("price_paid", "schema")}
+    assert found == {"price_paid": 2, "schema": 1}
