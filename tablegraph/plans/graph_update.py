@@ -16,7 +16,7 @@ from .. import ontology as O
 from ..operators import triples as TR
 from ..operators.places import location_gate
 from ..session import list_dir, new_run_dir, path_exists
-from ..sources.price_paid import tidy_price_paid
+from ..sources.price_paid import TIDY_FROM_RAW, tidy_price_paid
 from .common import Inputs, write_parquet
 from .mapping import common_year
 from .sales import STATUS_RANK, sale_id, winners
@@ -73,26 +73,37 @@ class SalesGraph:
         done = self._read("files", self._versions(), "ingest_file string")
         pending = raw.join(F.broadcast(done), "ingest_file", "left_anti")
         version = f"v{len(self._versions()):06d}-{uuid.uuid4().hex[:8]}"
-        rows = winners(pending.withColumn("sale", sale_id()), ["ingest_file", "sale"])
+        # dealt out by sale once, for the choice within each file and for the order of files
+        rows = winners(pending.withColumn("sale", sale_id()).repartition("sale"), ["ingest_file", "sale"])
         by_file = Window.partitionBy("sale").orderBy("ingest_file")
-        rows = write_parquet(rows.withColumn("file", F.col("ingest_file"))
-                             .withColumn("next_file", F.lead("ingest_file").over(by_file)), f"{self.folder}/rows/{version}")
+        old = self.graph()
+        known = old.select("sale", F.lit(True).alias("known")).distinct()
+        next_file, earlier = F.lead("ingest_file").over(by_file), F.lag("ingest_file").over(by_file)
+        rows = rows.withColumns({"file": F.col("ingest_file"), "next_file": next_file, "earlier": earlier}).join(known, "sale", "left")
+        # a sale that one file adds and nothing changes: all its triples are new
+        rows = rows.withColumn("single", F.coalesce("next_file", "earlier").isNull() & F.col("known").isNull())
+        rows = write_parquet(rows.select("ingest_file", "sale", "file", "next_file", "single", "_rank", *(c for _, c in TIDY_FROM_RAW)),
+                             f"{self.folder}/rows/{version}")
         if rows.isEmpty():
             return
-        old = self.graph()
         first = rows.groupBy("sale").agg(F.min("file").alias("next_file"))
         before = old.join(first, "sale", "left").withColumn("file", F.lit(None).cast("string"))
 
         tags = ("sale", "file", "next_file")
-        live = tidy_price_paid(rows.where(F.col("_rank") != STATUS_RANK["D"]), carry=tags)
+        tags_of_rows = (*tags, "single")
+        live = tidy_price_paid(rows.where(F.col("_rank") != STATUS_RANK["D"]), carry=tags_of_rows)
         # written, so that the wide mapping is computed once and apart from the triples
-        mapped = write_parquet(TR.map_rows(location_gate(live, places)[0], MAPPING, y0, carry=tags),
+        mapped = write_parquet(TR.map_rows(location_gate(live, places)[0], MAPPING, y0, carry=tags_of_rows),
                                f"{self.folder}/mapped/{version}")
-        new = TR.explode_triples(mapped, MAPPING, carry=tags).where(F.col("s").startswith(MAPPING.subject_prefix)).distinct()
+        # a row has no triple of its own subject twice
+        new = TR.explode_triples(mapped, MAPPING, carry=tags_of_rows).where(F.col("s").startswith(MAPPING.subject_prefix))
+        added, new = new.where("single"), new.where("not single").drop("single")
         versions = write_parquet(before.select(*tags, *TR.TRIPLE_COLUMNS).unionByName(new), f"{self.folder}/versions/{version}")
 
-        versions.where("next_file is null").select("sale", *TR.TRIPLE_COLUMNS).write.parquet(f"{self.folder}/graph/{version}")
-        triple_changes(versions).write.parquet(f"{self.folder}/changes/{version}")
+        last = versions.where("next_file is null").unionByName(added.drop("single"))
+        write_parquet(last.select("sale", *TR.TRIPLE_COLUMNS), f"{self.folder}/graph/{version}")
+        added = added.select(F.col("file").alias("ingest_file"), F.lit("add").alias("change"), *TR.TRIPLE_COLUMNS)
+        write_parquet(triple_changes(versions).unionByName(added), f"{self.folder}/changes/{version}")
         rows.select("ingest_file").distinct().write.parquet(f"{self.folder}/files/{version}")
 
 

@@ -42,3 +42,14 @@ def test_saved_lines_are_compressed(spark, tmp_path):
     assert all(f.suffix == ".gz" for f in (tmp_path / "lines").rglob("part-*"))
     found = {s: spark.read.text(str(tmp_path / f"lines/source={s}")).count() for s in ("price_paid", "schema")}
     assert found == {"price_paid": 2, "schema": 1}
+
+
+def test_only_sales_of_several_files_are_compared(spark, data_dir, tmp_path):
+    tables = Inputs(spark, data_dir)
+    saved = graph_update.SalesGraph(spark, str(tmp_path / "graph"))
+    saved.apply(tables.price_paid_raw, tables.place_names, 2007)
+    several = (tables.price_paid_raw.where(sales.status_code().isin(*sales.STATUS_RANK)).groupBy(sales.sale_id().alias("sale"))
+               .agg(F.count_distinct("ingest_file").alias("files")).where("files > 1"))
+    compared = spark.read.parquet(f"{saved.folder}/versions/*").select("sale").distinct()
+    assert 0 < compared.count() < saved.graph().select("sale").distinct().count()
+    assert compared.join(several, "sale", "left_anti").isEmpty()
