@@ -167,6 +167,12 @@ def current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("year", F.year("date")).withColumn("town", town()))
 
 
+def priced_towns(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """(transaction_id, town, year, price) of the current sales with a town, written for several uses."""
+    s = current_sales(spark, data_dir).where(F.col("town").isNotNull())
+    return write_parquet(s.select("transaction_id", "town", "year", "price"), f"{new_run_dir(spark, job)}/sales")
+
+
 def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file: rows, distinct rows over all columns, and repeated rows."""
     raw = Inputs(spark, data_dir).price_paid_raw
@@ -192,7 +198,7 @@ def town_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_stats_by_town_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, mean and exact median price per town and year over current sales."""
-    s = current_sales(spark, data_dir).where(F.col("town").isNotNull())
+    s = priced_towns(spark, data_dir, "price_stats_by_town_year")
     stats = s.groupBy("town", "year").agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("mean_price"))
     med = group_median(s, ["town", "year"], "price", "median_price")
     return stats.join(med, ["town", "year"]).select("town", F.col("year").cast("int").alias("year"), "sales",

@@ -53,3 +53,8 @@ def test_only_sales_of_several_files_are_compared(spark, data_dir, tmp_path):
     compared = spark.read.parquet(f"{saved.folder}/versions/*").select("sale").distinct()
     assert 0 < compared.count() < saved.graph().select("sale").distinct().count()
     assert compared.join(several, "sale", "left_anti").isEmpty()
+
+
+def test_current_sales_are_chosen_once(spark, data_dir):
+    for query in (sales.price_stats_by_town_year,):
+        assert not any("price_paid_raw" in f for f in query(spark, data_dir).inputFiles())
