@@ -207,7 +207,7 @@ def price_stats_by_town_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sales priced at least ten times above or below their town-year median."""
-    s = current_sales(spark, data_dir).where(F.col("town").isNotNull())
+    s = priced_towns(spark, data_dir, "price_outliers")
     med = group_median(s, ["town", "year"], "price", "median_price")
     price, median = F.col("price"), F.col("median_price")
     far = (price >= median * OUTLIER_FACTOR) | (price * OUTLIER_FACTOR <= median)

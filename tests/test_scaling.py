@@ -56,5 +56,5 @@ def test_only_sales_of_several_files_are_compared(spark, data_dir, tmp_path):
 
 
 def test_current_sales_are_chosen_once(spark, data_dir):
-    for query in (sales.price_stats_by_town_year,):
+    for query in (sales.price_stats_by_town_year, sales.price_outliers):
         assert not any("price_paid_raw" in f for f in query(spark, data_dir).inputFiles())
