@@ -58,3 +58,12 @@ def test_only_sales_of_several_files_are_compared(spark, data_dir, tmp_path):
 def test_current_sales_are_chosen_once(spark, data_dir):
     for query in (sales.price_stats_by_town_year, sales.price_outliers):
         assert not any("price_paid_raw" in f for f in query(spark, data_dir).inputFiles())
+
+
+def test_a_failed_date_check_names_the_text(spark):
+    dates = ["2019-2-5", "2019-02-30", " 2019-02-05 00:00 ", "0000-01-01", None]
+    raw = spark.createDataFrame([("x", d) for d in dates], "transaction_id string, date_of_transfer string")
+    for column in ("price", "property_type", "old_new", "duration", "ppd_category", "record_status", "town_city"):
+        raw = raw.withColumn(column, F.lit("A"))
+    failed = sales.validation_results(raw).select(F.explode("failed").alias("f")).where("f.check = 'date'")
+    assert sorted((r.f.value for r in failed.collect()), key=str) == ["0000-01-01", "2019-02-30", None]
