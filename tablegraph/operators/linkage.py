@@ -13,17 +13,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+
 PARTS = ["town", "street", "paon", "saon"]
 STREET_KEYS = [[], ["letters"], ["short"], ["letters", "short"], ["letters", "short", "street"]]
 HOUSE_KEYS = [[], ["unit"], ["unit", "paon", "saon"]]
 
 
 def _with_keys(addresses: DataFrame) -> DataFrame:
-    """Texts that are equal for two spellings of one street or house."""
-    return addresses.select(*PARTS).distinct().withColumns({
+    """Texts that are equal for two spellings of one street or house, written once for all that reads them."""
+    keyed = addresses.select(*PARTS).distinct().withColumns({
         "letters": F.array_join(F.array_sort(F.split("street", "")), ""),
         "short": F.regexp_replace("street", r"(\S)\S*$", "$1"),
         "unit": F.trim(F.concat_ws(" ", "saon", "paon"))})
+    path = new_run_dir(addresses.sparkSession, "addresses")
+    keyed.write.parquet(path)
+    return addresses.sparkSession.read.schema(keyed.schema).parquet(path)
 
 
 def outcome_counts(written: DataFrame, known: DataFrame) -> np.ndarray:
