@@ -9,6 +9,7 @@ from tablegraph.operators import triples as TR
 from tablegraph.operators.places import location_gate
 from tablegraph.plans import graph, graph_update, mapping, sales
 from tablegraph.plans.common import Inputs
+from tablegraph.tables import SCHEMAS, table_path
 
 from .conftest import rows_of
 
@@ -67,3 +68,20 @@ def test_a_failed_date_check_names_the_text(spark):
         raw = raw.withColumn(column, F.lit("A"))
     failed = sales.validation_results(raw).select(F.explode("failed").alias("f")).where("f.check = 'date'")
     assert sorted((r.f.value for r in failed.collect()), key=str) == ["0000-01-01", "2019-02-30", None]
+
+
+def test_graph_sources_are_saved_as_rows_with_one_key(spark, tmp_path):
+    """Made-up sales: one id comes twice with another price, so its equal triples are compared."""
+    rows = [{"transaction_id": i, "price": price, "date_of_transfer": "2020-01-01", "town_city": "Leeds",
+             "ingest_file": "f"} for i, price in (("{a}", "100"), ("{a}", "110"), ("{b}", "100"))]
+    full = [{c: row.get(c) for c in SCHEMAS["price_paid_raw"].names} for row in rows]
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "graph")
+    spark.createDataFrame(full, SCHEMAS["price_paid_raw"]).write.parquet(table_path(landed, "price_paid_raw"))
+    spark.createDataFrame([(0, "leeds")], SCHEMAS["place_names"]).write.parquet(table_path(landed, "place_names"))
+    found = rows_of(graph.build_graph(spark, landed, out))
+    # 6 triples of a, 5 of b, 2 of the date and 1 of the place
+    assert len(found) == len(set(found)) == 14 + len(set(O.schema_rows()))
+    saved = spark.read.parquet(f"{out}/sources-2020/price_paid/*")
+    assert sorted(r.row_key for r in saved.collect()) == ["{a}", "{a}", "{b}"]
+    assert [c for c in saved.columns if saved.where(F.col(c).cast("string").contains("{a}")).count()] == ["row_key"]
+    assert "s" not in saved.columns
