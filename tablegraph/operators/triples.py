map_price_paid_triples: let the JVM compile the mapping of sales

Symptom: Mapping sales to triples took most of the CPU time of map_price_paid_triples, and each row's own triples were built twice.
Evidence: The mapping became one generated method of 10,263 bytes. The JVM only interprets methods above 8,000 bytes. On 1.7 million sales this stage took 41 of the task seconds, the longest of all.
Fix: A row now keeps how many fields it reached instead of a list of its triples, and each code is looked up once, which makes the method 5,590 bytes. The search for repeated triples no longer builds those that only one row can have.
Effect: at 1 GB of input CPU 1647 -> 1314 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.50 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7726 -> 5387 s, shuffle 11.79 -> 11.79 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 20.30 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1566 -> 1142 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.53 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,7 +1,7 @@
 """Map tidy rows to typed triples under an :class:`EntityMapping`.
 
-Every field of a row becomes a struct (idx, reason, value, triples) in one
-array column, so the whole mapping is a single narrow projection followed by
+Every field of a row becomes an object value and a failure reason, and the row
+keeps how many of its fields were reached. Its triples follow from these by one
 ``explode``: no per-field scans, no Python.
 
 Emission modes:
@@ -13,6 +13,8 @@ A null field is skipped and never fails the row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,33 +60,31 @@ def _stage_fields(df: DataFrame, mapping: O.EntityMapping, y0: int | None) -> Da
     """Per field i, plain columns: _v{i} text value, _o{i} object/literal value, _r{i} failure reason."""
     forms = O.SOURCE_DATE_FORMATS[mapping.source]
     for i, fm in enumerate(mapping.fields):
-        raw = F.col(fm.column)
-        df = df.withColumn(f"_v{i}", raw.cast("string"))
-        v = F.col(f"_v{i}")
+        df = df.withColumn(f"_v{i}", F.col(fm.column).cast("string"))
+        v, o = F.col(f"_v{i}"), F.col(f"_o{i}")
         reason = F.lit(None).cast("string")
         if fm.kind == "date":
             df = with_date_label(df, f"_v{i}", forms, f"_lbl{i}")
             lbl = F.col(f"_lbl{i}")
             df = with_time_node(df, f"_lbl{i}", f"_k{i}", f"_n{i}")
             df = df.withColumn(f"_o{i}", F.when(F.col(f"_k{i}").isNotNull(), lbl))
-            reason = (F.when(F.col(f"_o{i}").isNull(), F.lit("bad_date"))
-                      .when(F.lit(y0).isNotNull() & (label_year(lbl) < F.lit(y0)), F.lit("before_common_year")))
+            reason = F.when(v.isNotNull() & o.isNull(), F.lit("bad_date"))
+            if y0 is not None:
+                reason = reason.when(label_year(o) < F.lit(y0), F.lit("before_common_year"))
         elif fm.kind == "object":
             df = df.withColumn(f"_o{i}", object_iri(fm.object_class, v))
-            reason = F.when(F.col(f"_o{i}").isNull(), F.lit("empty_name"))
+            reason = F.when(v.isNotNull() & o.isNull(), F.lit("empty_name"))
         else:
-            checks = []
-            if fm.valid_values is not None:
-                checks.append((~v.isin(list(fm.valid_values)), "invalid_value"))
-            if fm.value_map is not None:
-                mapped = F.create_map(*[F.lit(x) for kv in fm.value_map.items() for x in kv])[v]
-                checks.append((mapped.isNull(), "unmapped_value"))
-                df = df.withColumn(f"_o{i}", mapped)
-            else:
-                df = df.withColumn(f"_o{i}", v)
-            for cond, why in reversed(checks):
-                reason = F.when(cond, F.lit(why)).otherwise(reason)
-        df = df.withColumn(f"_r{i}", F.when(raw.isNotNull(), reason))
+            valid, labels = fm.valid_values, fm.value_map
+            df = df.withColumn(f"_o{i}", v if labels is None else F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])[v])
+            if labels is not None:
+                # where exactly the valid values have a label, one look-up tells both
+                same = valid is not None and set(valid) == set(labels)
+                reason = F.when(v.isNotNull() & o.isNull(), F.lit("invalid_value" if same else "unmapped_value"))
+                valid = None if same else valid
+            if valid is not None:
+                reason = F.when(~v.isin(list(valid)), F.lit("invalid_value")).otherwise(reason)
+        df = df.withColumn(f"_r{i}", reason)
     return df
 
 
@@ -125,24 +125,24 @@ def _slots(mapping: O.EntityMapping) -> list[tuple[int | None, str, Column, Colu
     return out
 
 
-def _slot_condition(i: int | None, role: str, fail: Column) -> Column:
-    """Whether the slot is emitted in prefix mode."""
+def _emitted(i: int | None, role: str, key: int | None) -> Column:
+    """Whether a mapped row emits the slot: its field was reached and has a value."""
     if i is None:
-        return fail.isNull() | (fail >= 0)
-    cond = F.col(f"_v{i}").isNotNull() & (fail.isNull() | (fail > i))
-    kind = F.col(f"_k{i}") if role.startswith("node") else None
+        return F.col("reached") >= 0
+    cond = (F.col("reached") > i) & F.col("row_key" if i == key else f"_o{i}").isNotNull()
     if role == "node_value":
-        cond = cond & kind.isin("Year", "YearMonth", "FullDate")
+        cond = cond & F.col(f"_k{i}").isin("Year", "YearMonth", "FullDate")
     elif role in ("node_start", "node_end"):
-        cond = cond & (kind == "AcademicYear")
+        cond = cond & (F.col(f"_k{i}") == "AcademicYear")
     return cond
 
 
 def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str = "prefix",
              carry: tuple[str, ...] = ()) -> DataFrame:
     """Per tidy row: row_key, s, mapped (bool), the first failure (field, value, reason)
-    and ``slots``: ids of the triples the row emits under the emission mode (see
-    :func:`explode_triples`, which turns them into triples). ``carry`` columns pass unchanged."""
+    and ``reached``: how many fields, in their order, may emit triples under the emission
+    mode, -1 if not even the type may (see :func:`explode_triples`, which makes the triples).
+    ``carry`` columns pass unchanged."""
     if mode not in ("prefix", "atomic"):
         raise ValueError(f"unknown emission mode {mode!r}")
     missing = [f.column for f in mapping.fields if f.column not in df.columns]
@@ -156,45 +156,43 @@ def map_rows(df: DataFrame, mapping: O.EntityMapping, y0: int | None, mode: str
         s = F.concat(F.lit(mapping.subject_prefix), F.col("row_key"))
     staged = _stage_fields(keyed.withColumn("s", s), mapping, y0)
     n = len(mapping.fields)
-    fail_idx = F.least(*[F.when(F.col(f"_r{i}").isNotNull(), F.lit(i)) for i in range(n)], F.lit(None).cast("int")) \
-        if n > 1 else F.when(F.col("_r0").isNotNull(), F.lit(0))
-    staged = staged.withColumn("_fail", F.when(F.col("s").isNull(), F.lit(-1)).otherwise(fail_idx))
-    fail = F.col("_fail")
-
-    def pick(prefix: str) -> Column:
-        # the staged column of the failing field (null when no field failed)
-        return F.get(F.array(*[F.col(f"{prefix}{i}") for i in range(n)]), fail)
-
-    field_names = F.array(*[F.lit(fm.column) for fm in mapping.fields])
-    slots = _slots(mapping)
-    ids = F.array(*[F.when(_slot_condition(i, role, fail), F.lit(k)) for k, (i, role, *_) in enumerate(slots)])
-    ok = fail.isNull()
-    if mode == "atomic":
-        ids = F.when(ok, ids).otherwise(F.array().cast("array<int>"))
+
+    def at_first_failure(missing_key: Column, failed: Callable[[int], Column]) -> Column:
+        # one value per row; null, or what ``otherwise`` says, when no field failed
+        out = F.when(F.col("s").isNull(), missing_key)
+        for i in range(n):
+            out = out.when(F.col(f"_r{i}").isNotNull(), failed(i))
+        return out
+
+    none = F.lit(None).cast("string")
+    reached = at_first_failure(F.lit(-1), lambda i: F.lit(i if mode == "prefix" else -1)).otherwise(n)
     keep = [c for c in staged.columns
             if (c == "s" or c.startswith(("_o", "_k", "_n"))) and c != f"_o{_key_field(mapping)}"]
-    return staged.select(
-        "row_key", *carry, *keep, ok.alias("mapped"),
-        F.when(fail == -1, F.lit(mapping.key_column)).otherwise(F.get(field_names, fail)).alias("fail_field"),
-        F.when(fail == -1, F.lit(None).cast("string")).otherwise(pick("_v")).alias("fail_value"),
-        F.when(fail == -1, F.lit("missing_key")).otherwise(pick("_r")).alias("fail_reason"),
-        F.array_except(ids, F.array(F.lit(None).cast("int"))).alias("slots"),
-    ).withMetadata("slots", {"tablegraph_source": mapping.source})
+    return staged.withColumn("reached", reached).select(
+        "row_key", *carry, *keep, (F.col("reached") == n).alias("mapped"),
+        at_first_failure(F.lit(mapping.key_column), lambda i: F.lit(mapping.fields[i].column)).alias("fail_field"),
+        at_first_failure(none, lambda i: F.col(f"_v{i}")).alias("fail_value"),
+        at_first_failure(F.lit("missing_key"), lambda i: F.col(f"_r{i}")).alias("fail_reason"),
+        "reached",
+    ).withMetadata("reached", {"tablegraph_source": mapping.source})
 
 
-def explode_triples(mapped: DataFrame, mapping: O.EntityMapping | None = None,
-                    carry: tuple[str, ...] = ()) -> DataFrame:
+def explode_triples(mapped: DataFrame, mapping: O.EntityMapping | None = None, carry: tuple[str, ...] = (),
+                    own: bool | Column = True, nodes: bool | Column = True) -> DataFrame:
     """One row per emitted triple (duplicates kept): every slot of the row becomes a
     triple struct when the row emits it (null otherwise), and the non-null ones are
-    exploded. Each staged column is read by a fixed, small number of slots."""
+    exploded. ``own`` and ``nodes`` say whether to make the triples about the row's own
+    subject and those about its times and places; either can be a condition on the row."""
     if mapping is None:
-        mapping = O.MAPPINGS[mapped.schema["slots"].metadata["tablegraph_source"]]
-    structs = [
-        F.when(F.array_contains("slots", k),
-               F.struct(s.alias("s"), p.alias("p"), o.alias("o"), F.lit(kind).alias("o_kind"),
-                        dt.cast("string").alias("o_datatype")))
-        for k, (_, _, s, p, o, kind, dt) in enumerate(_slots(mapping))
-    ]
+        mapping = O.MAPPINGS[mapped.schema["reached"].metadata["tablegraph_source"]]
+    key = _key_field(mapping)
+    structs = []
+    for i, role, s, p, o, kind, dt in _slots(mapping):
+        wanted = own if role in ("type", "main") else nodes
+        if wanted is not False:
+            emitted = _emitted(i, role, key) if wanted is True else wanted & _emitted(i, role, key)
+            structs.append(F.when(emitted, F.struct(s.alias("s"), p.alias("p"), o.alias("o"), F.lit(kind).alias("o_kind"),
+                                                    dt.cast("string").alias("o_datatype"))))
     e = mapped.select(*carry, F.explode(F.array(*structs)).alias("_t")).where(F.col("_t").isNotNull())
     return e.select(*carry, *[F.col("_t." + c).alias(c) for c in TRIPLE_COLUMNS])
 
@@ -205,9 +203,8 @@ def single_and_shared(mapped: DataFrame, mapping: O.EntityMapping) -> tuple[Data
 
     A row's triples about its own subject are all different, so only those of subjects with
     several rows can be equal. Nodes of times and places are the same for many rows."""
-    every = explode_triples(mapped, mapping, carry=("alone",))
-    single = F.col("alone") & F.col("s").startswith(mapping.subject_prefix)
-    return every.where(single).drop("alone"), every.where(~single).drop("alone")
+    single = explode_triples(mapped.where("alone"), mapping, nodes=False)
+    return single, explode_triples(mapped, mapping, own=~F.col("alone"))
 
 
 def distinct_triples(mapped: DataFrame, mapping: O.EntityMapping) -> DataFrame:

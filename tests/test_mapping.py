@@ -94,6 +94,27 @@ def test_full_row_maps_every_field(spark):
     assert ("hasLocation", O.LOC + "Location/bryn_côch") in got
 
 
+def test_rows_without_id_date_or_known_code(spark):
+    """Made-up sales: each stops at its first failing field, and a missing value fails nothing."""
+    from tablegraph.operators import triples as TR
+    good = {"transaction_id": "{ab-1}", "price": 1, "date": "2019-01-05", "property_type": "d", "transaction_status": "a"}
+    odd = [{}, {"transaction_id": None, "date": "x"}, {"date": None}, {"date": "2019-02-30"}, {"date": ""}, {"transaction_status": "d"},
+           {"property_type": ""}, {"location_name": ""}, {"price": None, "property_type": None}]
+    rows = [_sale(spark, **(good | change)) for change in odd]
+    first = [(None, None, None), ("transaction_id", None, "missing_key"), (None, None, None), ("date", "2019-02-30", "bad_date"),
+             ("date", "", "bad_date"), ("transaction_status", "d", "invalid_value"), ("property_type", "", "invalid_value"),
+             ("location_name", "", "empty_name"), (None, None, None)]
+    # type, id, price, node of the date (2), date, property type, status
+    emitted = {"prefix": [8, 0, 5, 3, 3, 7, 6, 8, 6], "atomic": [8, 0, 5, 0, 0, 0, 0, 0, 6]}
+    for mode, counts in emitted.items():
+        for row, failure, n in zip(rows, first, counts, strict=True):
+            mapped = TR.map_rows(row, O.MAPPINGS["price_paid"], 2015, mode)
+            got = mapped.first()
+            assert (got.fail_field, got.fail_value, got.fail_reason) == failure
+            assert got.mapped == (failure[2] is None)
+            assert TR.explode_triples(mapped).count() == n
+
+
 def test_location_gate_takes_first_contained_entry(spark, data_dir):
     from tablegraph.plans.common import Inputs
     entries = [r["name"].lower() for r in Inputs(spark, data_dir).place_names.orderBy("position").collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tablegraph import ontology as O
@@ -9,6 +11,7 @@ from tablegraph.operators import triples as TR
 from tablegraph.operators.places import location_gate
 from tablegraph.plans import graph, graph_update, mapping, sales
 from tablegraph.plans.common import Inputs
+from tablegraph.plans.ingest import tidy_table
 from tablegraph.tables import SCHEMAS, table_path
 
 from .conftest import rows_of
@@ -33,6 +36,28 @@ def test_triples_of_one_row_are_not_compared(spark, data_dir):
     assert rows_of(TR.distinct_triples(mapped, own)) == rows_of(TR.explode_triples(mapped, own).distinct())
 
 
+def _largest_method(df) -> int:
+    """Bytecode size of the largest method that Spark generates for the plan."""
+    code = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    return max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code))
+
+
+def test_the_mapping_is_compiled(spark, data_dir, tmp_path):
+    """The JVM only interprets methods of more than 8000 bytes, which is several times slower."""
+    tidy_table(spark, data_dir, "price_paid").write.parquet(str(tmp_path / "tidy"))
+    mapped = TR.map_rows(spark.read.parquet(str(tmp_path / "tidy")), O.MAPPINGS["price_paid"], 2007)
+    assert 0 < _largest_method(mapped) < 8000
+
+
+def test_shared_triples_leave_out_what_single_rows_say_of_themselves(spark, data_dir):
+    mapped, _ = mapping.mapped_source(spark, data_dir, "price_paid", 2007)
+    own = O.MAPPINGS["price_paid"]
+    single, shared = TR.single_and_shared(mapped, own)
+    assert rows_of(single.unionByName(shared)) == rows_of(TR.explode_triples(mapped, own))
+    alone = mapped.where("alone").select("s")
+    assert single.join(alone, "s", "left_anti").isEmpty() and shared.join(alone, "s", "left_semi").isEmpty()
+
+
 def test_saved_lines_are_compressed(spark, tmp_path):
     sale = O.MAPPINGS["price_paid"].subject_prefix + "a"
     rows = [(sale, "p", "1", "literal", O.XSD_STRING, "price_paid"), ("t", "p", "2", "iri", None, "price_paid"),
