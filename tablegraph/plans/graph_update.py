monthly_graph_update: compare and rewrite only the sales that a file touches

Symptom: An update read all changed rows again to find each sale's first file, and wrote and shuffled the triples of the whole saved graph to compare them.
Evidence: On 1.7 million sales, one of the scans and 61 MB of shuffle served only to find the first files. The mapping stage took 52 task seconds, as its generated code was too large for the JVM to compile.
Fix: The rows say themselves which one touches a saved sale first, and only touched sales are compared. Mapped rows are saved without the columns that an update never reads. Rows are sorted once for the choice within a file and for the order of files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2389 -> 1816 s, shuffle 3.82 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.95 GB, longest task 64 -> 32 s, peak JVM execution memory of a task 319 -> 176 MB; at 6 GB of input CPU 11431 -> 8097 s, shuffle 22.80 -> 19.05 GB, spill 0.00 -> 0.00 GB, read 35.95 -> 28.71 GB, longest task 90 -> 35 s, peak JVM execution memory of a task 470 -> 252 MB; with hot keys, at 1 GB of input CPU 2641 -> 1902 s, shuffle 3.83 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 4.99 GB, longest task 77 -> 45 s, peak JVM execution memory of a task 319 -> 176 MB.

@@ -18,7 +18,7 @@ from ..operators.places import location_gate
 from ..session import list_dir, new_run_dir, path_exists
 from ..sources.price_paid import TIDY_FROM_RAW, tidy_price_paid
 from .common import Inputs, write_parquet
-from .mapping import common_year
+from .mapping import common_year, with_subjects
 from .sales import STATUS_RANK, sale_id, winners
 
 MAPPING = O.MAPPINGS["price_paid"]
@@ -74,7 +74,7 @@ class SalesGraph:
         pending = raw.join(F.broadcast(done), "ingest_file", "left_anti")
         version = f"v{len(self._versions()):06d}-{uuid.uuid4().hex[:8]}"
         # dealt out by sale once, for the choice within each file and for the order of files
-        rows = winners(pending.withColumn("sale", sale_id()).repartition("sale"), ["ingest_file", "sale"])
+        rows = winners(pending.withColumn("sale", sale_id()).repartition("sale"), ["sale", "ingest_file"])
         by_file = Window.partitionBy("sale").orderBy("ingest_file")
         old = self.graph()
         known = old.select("sale", F.lit(True).alias("known")).distinct()
@@ -82,26 +82,31 @@ class SalesGraph:
         rows = rows.withColumns({"file": F.col("ingest_file"), "next_file": next_file, "earlier": earlier}).join(known, "sale", "left")
         # a sale that one file adds and nothing changes: all its triples are new
         rows = rows.withColumn("single", F.coalesce("next_file", "earlier").isNull() & F.col("known").isNull())
-        rows = write_parquet(rows.select("ingest_file", "sale", "file", "next_file", "single", "_rank", *(c for _, c in TIDY_FROM_RAW)),
-                             f"{self.folder}/rows/{version}")
+        # the first file to touch a sale that the graph holds
+        rows = rows.withColumn("first", F.col("known").isNotNull() & F.col("earlier").isNull() & F.col("file").isNotNull())
+        rows = write_parquet(rows.select("ingest_file", "sale", "file", "next_file", "single", "first", "_rank",
+                                         *(c for _, c in TIDY_FROM_RAW)), f"{self.folder}/rows/{version}")
         if rows.isEmpty():
             return
-        first = rows.groupBy("sale").agg(F.min("file").alias("next_file"))
-        before = old.join(first, "sale", "left").withColumn("file", F.lit(None).cast("string"))
+        first = rows.where("first").select("sale", F.col("file").alias("next_file"))
+        # sales that no file touches are neither compared nor written twice
+        before = old.join(first, "sale").withColumn("file", F.lit(None).cast("string"))
+        untouched = old.join(first, "sale", "left_anti")
 
         tags = ("sale", "file", "next_file")
         tags_of_rows = (*tags, "single")
         live = tidy_price_paid(rows.where(F.col("_rank") != STATUS_RANK["D"]), carry=tags_of_rows)
-        # written, so that the wide mapping is computed once and apart from the triples
-        mapped = write_parquet(TR.map_rows(location_gate(live, places)[0], MAPPING, y0, carry=tags_of_rows),
-                               f"{self.folder}/mapped/{version}")
+        # written, so that the wide mapping is computed once and apart from the triples, which need only these columns
+        mapped = TR.map_rows(location_gate(live, places)[0], MAPPING, y0, carry=tags_of_rows)
+        mapped = write_parquet(mapped.drop("s", "mapped", "fail_field", "fail_value", "fail_reason"), f"{self.folder}/mapped/{version}")
+        mapped = with_subjects(mapped, MAPPING.source)
         # a row has no triple of its own subject twice
-        new = TR.explode_triples(mapped, MAPPING, carry=tags_of_rows).where(F.col("s").startswith(MAPPING.subject_prefix))
-        added, new = new.where("single"), new.where("not single").drop("single")
+        added = TR.explode_triples(mapped.where("single"), MAPPING, carry=tags, nodes=False)
+        new = TR.explode_triples(mapped.where("not single"), MAPPING, carry=tags, nodes=False)
         versions = write_parquet(before.select(*tags, *TR.TRIPLE_COLUMNS).unionByName(new), f"{self.folder}/versions/{version}")
 
-        last = versions.where("next_file is null").unionByName(added.drop("single"))
-        write_parquet(last.select("sale", *TR.TRIPLE_COLUMNS), f"{self.folder}/graph/{version}")
+        last = versions.where("next_file is null").unionByName(added).select("sale", *TR.TRIPLE_COLUMNS)
+        write_parquet(last.unionByName(untouched), f"{self.folder}/graph/{version}")
         added = added.select(F.col("file").alias("ingest_file"), F.lit("add").alias("change"), *TR.TRIPLE_COLUMNS)
         write_parquet(triple_changes(versions).unionByName(added), f"{self.folder}/changes/{version}")
         rows.select("ingest_file").distinct().write.parquet(f"{self.folder}/files/{version}")

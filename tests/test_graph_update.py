@@ -10,6 +10,7 @@ from tablegraph.operators.places import location_gate
 from tablegraph.plans import graph_update, merge
 from tablegraph.plans.common import Inputs
 from tablegraph.sources.price_paid import tidy_price_paid
+from tablegraph.tables import SCHEMAS
 
 from .conftest import rows_of
 
@@ -55,3 +56,33 @@ def test_changes_lead_to_the_last_state(spark, data_dir, tmp_path):
     assert rows_of(twice.changes()) == rows_of(once.changes())
     twice.apply(raw, places, Y0)
     assert rows_of(twice.changes()) == rows_of(once.changes())
+
+
+def test_updates_with_odd_rows_and_their_saved_tables(spark, tmp_path):
+    """Made-up sales: added, repeated, changed, deleted, deleted without being there, with a missing place or date."""
+    def sales(*rows):
+        names = ("transaction_id", "price", "record_status", "ingest_file", "town_city", "date_of_transfer")
+        full = [dict(zip(names, r, strict=True)) for r in rows]
+        raw = spark.createDataFrame([{c: r.get(c) for c in SCHEMAS["price_paid_raw"].names} for r in full], SCHEMAS["price_paid_raw"])
+        return raw.withColumn("ingested_at", F.lit("2020-01-01").cast("timestamp"))
+
+    day = "2020-01-01"
+    first = sales(("{a}", "1", "A", "f1", "Leeds", day), ("{A} ", "1", "A", "f1", "Leeds", day), ("{b}", "2", "A", "f1", "Leeds", day),
+                  ("{c}", "3", "A", "f1", None, day), ("{d}", "4", "D", "f1", "Leeds", day), ("{e}", "5", "A", "f1", "Leeds", day))
+    second = sales(("{b}", "7", "C", "f2", "Leeds", day), ("{b}", "8", "C", "f3", "Leeds", day), ("{e}", "5", "D", "f3", "Leeds", None),
+                   ("{f}", "6", "A", "f3", "Leeds", ""))
+    places = spark.createDataFrame([(0, "leeds")], SCHEMAS["place_names"])
+    saved = graph_update.SalesGraph(spark, str(tmp_path / "graph"))
+    saved.apply(first, places, Y0)
+    saved.apply(second, places, Y0)
+    price = O.PROP + "price"
+    changes = saved.changes().where(F.col("p") == price).select("ingest_file", "change", F.substring_index("s", "/", -1), "o")
+    assert rows_of(changes) == [("f1", "add", "a", "1"), ("f1", "add", "b", "2"), ("f1", "add", "e", "5"), ("f2", "add", "b", "7"),
+                                ("f2", "remove", "b", "2"), ("f3", "add", "b", "8"), ("f3", "remove", "b", "7"), ("f3", "remove", "e", "5")]
+    assert replay(saved.changes()) == {tuple(r)[1:] for r in saved.graph().collect()}
+    # only what the triples need is saved of the mapped rows
+    mapped = spark.read.parquet(f"{saved.folder}/mapped/*").columns
+    assert not {"s", "mapped", "fail_field", "fail_value", "fail_reason"} & set(mapped)
+    # the second update compares only the sales it touches
+    compared = spark.read.parquet(f"{saved.folder}/versions/v000001-*").select("sale").distinct()
+    assert rows_of(compared) == [("{B}",), ("{E}",)]
